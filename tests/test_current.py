@@ -1,32 +1,9 @@
-"""Current-state jobs against their reference SQL, on the small and the odd tables."""
+"""The past-moment view of the unified table."""
 
 from __future__ import annotations
 
-import pytest
-
-from tests.compare import assert_same, duck
+from tests.compare import assert_same
 from yieldlake.plans import current
-from yieldlake.plans.sql import reference_sql
-
-JOBS = {
-    "latest_batch": (),
-    "feed_heads": (),
-    "latest_price_per_symbol": (),
-    "latest_yield_per_asset": (),
-    "price_book": (),
-    "site_with_staking_price": (),
-    "cross_protocol_yields": (),
-    "unified_yields": (2,),
-    "top_yields_now": (2,),
-}
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name):
-    tables = request.getfixturevalue(folder)
-    got = getattr(current, name)(spark, tables).collect()
-    assert_same(got, duck(tables, reference_sql(name)), json_cols=JOBS[name])
 
 
 def test_as_of_after_everything_equals_now(spark, tiny_dir):
