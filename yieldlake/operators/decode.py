@@ -222,18 +222,22 @@ def lookback_24h(pools: DataFrame) -> DataFrame:
     )
 
 
-def pool_24h_deltas(pools: DataFrame) -> DataFrame:
-    """Current volume and fees minus those of the lookback bucket; NULL without a bucket."""
+def delta_columns() -> list:
+    """Current volume and fees, the lookback bucket's, and their differences (NULL without a bucket)."""
     b = F.col("bucket")
-    return pools.select(
-        "batch_id", "pool_id",
+    return [
         F.col("volume_usd").alias("volume_usd_current"),
         b["volume"].alias("volume_usd_24h_ago"),
         F.when(b.isNotNull(), F.col("volume_usd") - b["volume"]).alias("volume_usd_24h"),
         F.col("fees_usd").alias("fees_usd_current"),
         b["fees"].alias("fees_usd_24h_ago"),
         F.when(b.isNotNull(), F.col("fees_usd") - b["fees"]).alias("fees_usd_24h"),
-    )
+    ]
+
+
+def pool_24h_deltas(pools: DataFrame) -> DataFrame:
+    """Current volume and fees minus those of the lookback bucket; NULL without a bucket."""
+    return pools.select("batch_id", "pool_id", *delta_columns())
 
 
 # --- hydration --------------------------------------------------------------
