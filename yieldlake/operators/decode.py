@@ -9,7 +9,7 @@ shuffles more than the one aggregate that picks the counting reply.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlake.functions.numbers import NON_FINITE_TOKENS, is_decimal_text, parse_number
@@ -240,6 +240,13 @@ def pool_24h_deltas(pools: DataFrame) -> DataFrame:
     return pools.select("batch_id", "pool_id", *delta_columns())
 
 
+def top_pools_by_fees(deltas: DataFrame, n: int = 10) -> DataFrame:
+    """Per batch, pools ranked by 24-hour fees (desc, then pool id); the first ``n``."""
+    order = Window.partitionBy("batch_id").orderBy(F.col("fees_usd_24h").desc(), F.col("pool_id").asc())
+    ranked = deltas.filter(F.col("fees_usd_24h").isNotNull()).withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= n).select("batch_id", "rank", "pool_id", "fees_usd_24h")
+
+
 # --- hydration --------------------------------------------------------------
 
 def decode_farm_aprs_with_kind(payloads: DataFrame) -> DataFrame:

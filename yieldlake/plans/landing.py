@@ -91,3 +91,10 @@ def validate_required_keys(spark, tables_dir):
 
 def validate_non_negative(spark, tables_dir):
     return decode.validate_non_negative(_payloads(spark, tables_dir))
+
+
+def top_pools_by_fees(spark, tables_dir, n: int = 10):
+    """Per moonbeam batch, the ``n`` pools that earned the most fees over the last 24 hours."""
+    return decode.top_pools_by_fees(
+        decode.pool_24h_deltas(decode.last_item_per_pool(decode.pool_items(_payloads(spark, tables_dir)))), n
+    )
