@@ -107,6 +107,7 @@ def price_batches(payloads: DataFrame, registry: DataFrame, max_id: int = 30) ->
     valid = flag_changes(judged.filter(F.col("base") == "valid").select("batch_id", "data_hash"))
     outcomes = judged.join(valid.select("batch_id", "changed"), "batch_id", "left").select(
         "batch_id",
+        (F.col("base") == "valid").alias("valid"),
         F.when(F.col("base") != "valid", F.col("base"))
         .when(F.col("changed"), F.lit("stored"))
         .otherwise(F.lit("unchanged")).alias("outcome"),
@@ -192,6 +193,7 @@ def staking_batches(payloads: DataFrame) -> DataFrame:
     out = judged.join(valid.select("batch_id", "changed"), "batch_id", "left")
     return out.select(
         "batch_id",
+        F.col("ok").alias("valid"),
         F.when(~F.col("ok"), F.lit("failed")).when(F.col("changed"), F.lit("stored")).otherwise(F.lit("unchanged")).alias("outcome"),
         F.when(F.col("ok"), F.col("site_n")).otherwise(F.lit(0)).cast("int").alias("site_rows"),
         F.when(F.col("ok"), F.col("staking_n")).otherwise(F.lit(0)).cast("int").alias("staking_rows"),

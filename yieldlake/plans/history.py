@@ -73,3 +73,11 @@ def ledger_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return quality.repeated_fact_rows({name: read_table(spark, tables_dir, name) for name in FACT_TABLES})
+
+
+def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pool rows brought to the current pool schema (the richest fact table)."""
+    from yieldlake.sources.conform import conform
+
+    rows = read_table(prepare(spark), tables_dir, "pool_metrics")
+    return conform(rows, rows.schema)
