@@ -15,19 +15,28 @@ from pyspark.sql import functions as F
 from yieldlake.functions.numbers import decode_sqrt_price, parse_number, position_amounts
 
 
+POSITION_COLUMNS = [
+    "batch_id", "pool_id", "position_id", "tick_lower", "tick_upper", "liquidity",
+    "pool_sqrt_price", "token0_decimals", "token1_decimals",
+]
+
+
 def active_positions(positions: DataFrame) -> DataFrame:
     """Distinct positions whose liquidity reads as a number above 0.
 
     Adds ``pool_key`` (lower-case pool id), ``L`` (liquidity as a double) and
-    ``cur`` (the decoded square-root price of the row).
+    ``cur`` (the decoded square-root price of the row).  ``distinct`` over the
+    used columns is a hash aggregate keyed on all of them, so every consumer
+    of the result shares one shuffle.
     """
-    liquidity = parse_number(F.col("liquidity"))
-    return (
-        positions.dropDuplicates(["batch_id", "position_id"])
-        .withColumn("L", liquidity)
-        .filter(F.col("L") > 0)
-        .withColumn("pool_key", F.lower("pool_id"))
-        .withColumn("cur", decode_sqrt_price(F.col("pool_sqrt_price")))
+    usable = (parse_number(F.col("liquidity")) > 0) & F.col("batch_id").isNotNull() & F.col("pool_id").isNotNull()
+    rows = positions.select(*POSITION_COLUMNS).filter(usable).distinct()
+    return rows.withColumns(
+        {
+            "L": parse_number(F.col("liquidity")),
+            "pool_key": F.lower("pool_id"),
+            "cur": decode_sqrt_price(F.col("pool_sqrt_price")),
+        }
     )
 
 
@@ -46,38 +55,32 @@ def position_amounts_table(positions: DataFrame) -> DataFrame:
     )
 
 
-def _position_order(position_id):
-    """Numeric order of position ids; ids that are not integers sort after all others."""
-    number = position_id.try_cast("decimal(38,0)")
-    return number.isNull(), number, position_id
+def _position_rank(position_id):
+    """Numeric order of position ids as a long; ids that are not integers sort last."""
+    return F.coalesce(position_id.try_cast("long"), F.lit(2**63 - 1))
 
 
 def reserves_of(active: DataFrame) -> DataFrame:
     """Sum the reserves of each (batch_id, pool_key) over the given active positions.
 
     Every position of a group is valued at the price and decimals of the
-    group's smallest position id.  Two partial aggregates and one join of a
-    per-pool summary (one row per pool and batch, broadcast when adaptive
-    execution measures it small enough).
+    group's smallest position id.  The reference row is found with ``min_by``
+    on fixed-width values (a hash aggregate with map-side partials), joined
+    back as a one-row-per-pool summary (broadcast when adaptive execution
+    measures it small enough, else a shuffle join with skew splitting), and
+    the sums are again partial aggregates.
     """
-    null_flag, number, text = _position_order(F.col("position_id"))
+    rank = _position_rank(F.col("position_id"))
     reference = active.groupBy("batch_id", "pool_key").agg(
-        F.min(
-            F.struct(
-                null_flag.alias("f"), number.alias("n"), text.alias("t"),
-                F.col("cur").alias("ref_cur"),
-                F.col("token0_decimals").alias("dec0"),
-                F.col("token1_decimals").alias("dec1"),
-            )
-        ).alias("r")
-    ).select("batch_id", "pool_key", "r.ref_cur", "r.dec0", "r.dec1")
+        F.min_by("cur", rank).alias("ref_cur"),
+        F.min_by("token0_decimals", rank).alias("dec0"),
+        F.min_by("token1_decimals", rank).alias("dec1"),
+    )
     valued = with_amounts(active.join(reference, ["batch_id", "pool_key"]), "ref_cur")
-    sums = valued.groupBy("batch_id", "pool_key").agg(
+    sums = valued.groupBy("batch_id", "pool_key", "dec0", "dec1").agg(
         F.count("*").alias("positions"),
         F.sum("amount0").alias("a0"),
         F.sum("amount1").alias("a1"),
-        F.first("dec0").alias("dec0"),
-        F.first("dec1").alias("dec1"),
     )
     return sums.select(
         "batch_id",
