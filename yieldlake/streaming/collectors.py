@@ -34,13 +34,15 @@ from yieldlake.streaming.sources import overwrite_partitions, read_landed_stream
 
 HASHING = ("bifrost", "hydration_price")
 ALL_COLLECTORS = ("bifrost", "hydration", "hydration_price", "moonbeam")
-STATE_SCHEMA = "collector string, batch_id bigint, valid boolean, data_hash string, rows bigint"
-
-
 def _state_rows(touched: DataFrame, collector: str, judged: DataFrame) -> DataFrame:
-    """One state row per touched batch id; batches the job does not know get valid = false."""
-    rows = touched.join(judged, "batch_id", "left").select(
+    """One state row per touched batch id, so stale state is always replaced.
+
+    ``known`` tells whether the collector has the batch at all; batch ids are
+    unique per collector, not across collectors.
+    """
+    rows = touched.join(judged.withColumn("known", F.lit(True)), "batch_id", "left").select(
         F.lit(collector).alias("collector"), "batch_id",
+        F.coalesce("known", F.lit(False)).alias("known"),
         F.coalesce("valid", F.lit(False)).alias("valid"),
         "data_hash",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
@@ -161,7 +163,7 @@ def run_collectors(spark, source_dir, registry_dir, state_root, collectors=ALL_C
 def ingest_report(state: DataFrame) -> DataFrame:
     """Per (collector, batch_id): the fact rows the collector stores for the batch."""
     committed = committed_batches(state).select("collector", "batch_id", F.lit(True).alias("stored"))
-    joined = state.join(committed, ["collector", "batch_id"], "left")
+    joined = state.filter("known").join(committed, ["collector", "batch_id"], "left")
     listed = (F.col("collector") == "bifrost") | F.col("stored").isNotNull()
     return joined.filter(listed).select(
         "collector", "batch_id", F.when(F.col("stored").isNotNull(), F.col("rows")).otherwise(F.lit(0)).cast("long").alias("stored_rows")
