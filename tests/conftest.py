@@ -9,6 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import test-defined classes (fake transports) by module name.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
