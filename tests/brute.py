@@ -32,9 +32,10 @@ def parse(body):
 def counting(payloads: pd.DataFrame, feed: str) -> dict:
     """(key, batch_id) -> body of the last landed status-200 reply."""
     rows = payloads[(payloads.feed == feed) & (payloads.status == 200)]
+    keyed = feed in ("tvl", "volume")
     best = {}
     for r in rows.itertuples():
-        k = (r.key, r.batch_id)
+        k = (r.key if keyed else None, r.batch_id)
         rank = (r.landed_at, r.body is not None, r.body or "")
         if k not in best or rank > best[k][0]:
             best[k] = (rank, r.body)

@@ -15,6 +15,8 @@ from yieldlake.functions.text import is_array, is_object, parse_body
 from yieldlake.schemas import LANDING_FEEDS
 
 REPLY_KEYS = ["feed", "key", "batch_id"]
+# Feeds requested once per asset; every other feed has one reply per batch.
+KEYED_FEEDS = ["tvl", "volume"]
 
 
 def _preference(ok_first: bool) -> list[Column]:
@@ -41,10 +43,13 @@ def current_replies(payloads: DataFrame) -> DataFrame:
 def counting_replies(payloads: DataFrame, feeds: list[str] | str) -> DataFrame:
     """The counting reply (status 200, last landed) per (feed, key, batch_id) of the given feeds.
 
-    Adds ``v``, the body parsed to a VARIANT (NULL when it does not parse).
+    Only the keyed feeds (TVL and volume, one request per asset) keep their
+    key; for the others the last landed reply of the batch counts, whatever
+    key it carries.  Adds ``v``, the body parsed to a VARIANT (NULL when it does not parse).
     """
     feeds = [feeds] if isinstance(feeds, str) else feeds
-    ok = payloads.filter((F.col("status") == 200) & F.col("feed").isin(feeds))
+    key = F.when(F.col("feed").isin(KEYED_FEEDS), F.col("key"))
+    ok = payloads.filter((F.col("status") == 200) & F.col("feed").isin(feeds)).withColumn("key", key)
     pref = _preference(ok_first=False)
     best = ok.groupBy(*REPLY_KEYS).agg(
         F.max(F.struct(*[p.alias(f"p{i}") for i, p in enumerate(pref)], "fetched_at", "landed_at", "body")).alias("w")
