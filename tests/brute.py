@@ -178,3 +178,69 @@ def pools(payloads):
                         best = (start, pos, number(h.get("volumeUSD")), number(h.get("feesUSD")))
             out[(batch, pid)] = (item, len(hours), best)
     return out
+
+
+def quote_lists(payloads):
+    """batch_id -> parsed quotes list (or None when the counting reply is not a list)."""
+    out = {}
+    for (_, batch), body in counting(payloads, "quotes").items():
+        value, ok = parse(body)
+        out[batch] = value if ok and isinstance(value, list) else None
+    return out
+
+
+def validate_required_keys(payloads):
+    out = []
+    for batch, items in quote_lists(payloads).items():
+        if items is None:
+            out.append((batch, False, 0))
+            continue
+        missing = sum(1 for it in items if not (isinstance(it, dict) and "assetId" in it and "price" in it))
+        out.append((batch, missing == 0, missing))
+    return out
+
+
+def bad_price(price):
+    if price is None:
+        return False
+    if isinstance(price, bool) or isinstance(price, (dict, list)):
+        return True
+    if isinstance(price, (int, float)):
+        return price < 0
+    n = number(price)
+    return n is None or n < 0
+
+
+def validate_non_negative(payloads):
+    out = []
+    for batch, items in quote_lists(payloads).items():
+        if items is None:
+            continue
+        bad = sum(1 for it in items if isinstance(it, dict) and bad_price(it.get("price")))
+        out.append((batch, bad == 0, bad))
+    return out
+
+
+def canonical(body):
+    value, ok = parse(body)
+    if body is None:
+        return None
+    return "J" + json.dumps(value, sort_keys=True) if ok else "T" + body
+
+
+def staking_outcomes(payloads):
+    site = counting(payloads, "site")
+    staking = counting(payloads, "staking")
+    batches = sorted(set(payloads[payloads.feed.isin(["site", "staking"])].batch_id))
+    out, prev = {}, None
+    for b in batches:
+        s, ok_s = parse(site.get((None, b)))
+        k, ok_k = parse(staking.get((None, b)))
+        good = ok_s and isinstance(s, dict) and ok_k and isinstance(k, dict) and isinstance(k.get("supportedAssets"), list)
+        if not good:
+            out[b] = ("failed", 0, 0)
+            continue
+        content = (canonical(site.get((None, b))), canonical(staking.get((None, b))))
+        out[b] = ("unchanged" if content == prev else "stored", len(s), len(k["supportedAssets"]))
+        prev = content
+    return out
