@@ -77,3 +77,17 @@ def site_with_staking_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_protocol_yields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.cross_protocol_yields(FactStore.load(spark, tables_dir, tables=["site_metrics", "asset_yields"]))
+
+
+def yield_spread_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the current APYs of one asset differ between chains, and where it pays most."""
+    from yieldlake.operators.monitoring import yield_spread_by_symbol as spread
+
+    return spread(unified_yields(spark, tables_dir))
+
+
+def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets, symbols and pools that were in a table's previous batch but not its latest one."""
+    from yieldlake.operators.monitoring import stale_listings as stale
+
+    return stale(FactStore.load(spark, tables_dir))
