@@ -15,29 +15,29 @@ from pyspark.sql import functions as F
 from yieldlake.functions.numbers import decode_sqrt_price, parse_number, position_amounts
 
 
-POSITION_COLUMNS = [
-    "batch_id", "pool_id", "position_id", "tick_lower", "tick_upper", "liquidity",
-    "pool_sqrt_price", "token0_decimals", "token1_decimals",
-]
-
-
 def active_positions(positions: DataFrame) -> DataFrame:
     """Distinct positions whose liquidity reads as a number above 0.
 
-    Adds ``pool_key`` (lower-case pool id), ``L`` (liquidity as a double) and
-    ``cur`` (the decoded square-root price of the row).  ``distinct`` over the
-    used columns is a hash aggregate keyed on all of them, so every consumer
-    of the result shares one shuffle.
+    Columns: batch_id, position_id, pool_key (lower-case pool id), tick_lower,
+    tick_upper, L (liquidity as a double), cur (decoded square-root price),
+    token0_decimals, token1_decimals.  The numbers are derived before
+    removing redelivered copies, so the one shuffle of positions carries
+    doubles instead of long integer texts; ``distinct`` over these columns is
+    a hash aggregate, shared by every consumer of the result.
     """
-    usable = (parse_number(F.col("liquidity")) > 0) & F.col("batch_id").isNotNull() & F.col("pool_id").isNotNull()
-    rows = positions.select(*POSITION_COLUMNS).filter(usable).distinct()
-    return rows.withColumns(
-        {
-            "L": parse_number(F.col("liquidity")),
-            "pool_key": F.lower("pool_id"),
-            "cur": decode_sqrt_price(F.col("pool_sqrt_price")),
-        }
+    rows = positions.select(
+        "batch_id",
+        "position_id",
+        F.lower("pool_id").alias("pool_key"),
+        "tick_lower",
+        "tick_upper",
+        parse_number(F.col("liquidity")).alias("L"),
+        decode_sqrt_price(F.col("pool_sqrt_price")).alias("cur"),
+        "token0_decimals",
+        "token1_decimals",
     )
+    usable = (F.col("L") > 0) & F.col("batch_id").isNotNull() & F.col("pool_key").isNotNull()
+    return rows.filter(usable).distinct()
 
 
 def with_amounts(active: DataFrame, cur_col: str = "cur") -> DataFrame:
