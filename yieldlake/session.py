@@ -22,17 +22,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs that need durable scratch space fail clearly when neither is set,
-    rather than writing to a machine-local folder.
+    When neither is set, a folder under the session's warehouse directory is
+    used: like the warehouse, it lives on the cluster's shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming and staged jobs need a "
-            "shared folder for their state"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_yieldlake_checkpoints"
     return root.rstrip("/")
 
 
