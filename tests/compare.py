@@ -12,12 +12,14 @@ import os
 import duckdb
 
 
-def duck(tables_dir: str, sql: str) -> list[tuple]:
+def duck(tables_dir: str, sql: str, where: dict | None = None) -> list[tuple]:
+    """Run ``sql`` with every table of the folder as a view; ``where`` filters named tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        condition = (where or {}).get(name, "true")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}') WHERE {condition}")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
