@@ -244,3 +244,115 @@ def staking_outcomes(payloads):
         out[b] = ("unchanged" if content == prev else "stored", len(s), len(k["supportedAssets"]))
         prev = content
     return out
+
+
+def registry_symbols(registry: pd.DataFrame) -> dict:
+    """asset id -> symbol of its last file line (None for 'N/A' or empty)."""
+    out = {}
+    for r in registry.sort_values("line_no").itertuples():
+        out[r.asset_id] = None if r.symbol in (None, "N/A", "") else r.symbol
+    return out
+
+
+def round2(x):
+    return float(f"{x:.2f}") if x is not None and math.isfinite(x) else x
+
+
+def asset_yields(payloads, registry):
+    reg = registry_symbols(registry)
+    farm, tvl, vol = counting(payloads, "farm_apr"), counting(payloads, "tvl"), counting(payloads, "volume")
+
+    def member(replies, key, batch, name, index):
+        value, ok = parse(replies.get((key, batch)))
+        if ok and isinstance(value, list) and value and isinstance(value[index], dict):
+            n = number(value[index].get(name))
+            return 0.0 if n is None else n
+        return 0.0
+
+    out = []
+    for (_, b), body in farm.items():
+        value, ok = parse(body)
+        if not ok or not isinstance(value, dict):
+            continue
+        for k, x in value.items():
+            f = None if isinstance(x, dict) else number(x)
+            if f is None:
+                continue
+            t, w = member(tvl, k, b, "tvl_usd", 0), member(vol, k, b, "volume_usd", -1)
+            pool = 0.0 if t <= 0 else w * 0.0025 * 365 / t * 100
+            symbol = reg[int(k)] if k.isdigit() and int(k) in reg else "N/A"
+            out.append((b, k, symbol, round2(f), round2(pool), round2(f + pool), round2(t), round2(w)))
+    return out
+
+
+def price_outcomes(payloads, registry, max_id=30):
+    reg = {i: s for i, s in registry_symbols(registry).items() if i < max_id}
+    lines = registry.groupby("asset_id").line_no.max().to_dict()
+    quotes = counting(payloads, "quotes")
+    out, prev = [], None
+    for b in sorted(set(payloads[payloads.feed == "quotes"].batch_id)):
+        value, ok = parse(quotes.get((None, b)))
+        if not ok or not isinstance(value, list):
+            out.append((b, "failed", 0, 0))
+            continue
+        last = {}
+        for it in value:
+            if isinstance(it, dict) and it.get("assetId") is not None:
+                last[text(it["assetId"])] = it
+        kept = []
+        for i in sorted(reg, key=lambda i: lines[i]):
+            it = last.get(str(i))
+            if it is None or number(it.get("price")) == 0:
+                continue
+            bad = "price" not in it or bad_price(it.get("price"))
+            kept.append(((str(i), reg[i], number(it.get("price"))), bad))
+        n_bad = sum(1 for _, bad in kept if bad)
+        if n_bad:
+            out.append((b, "rejected", len(kept), n_bad))
+        elif not kept:
+            out.append((b, "empty", 0, 0))
+        else:
+            content = tuple(k for k, _ in kept)
+            out.append((b, "unchanged" if content == prev else "stored", len(kept), 0))
+            prev = content
+    return out
+
+
+def reserves(positions, capped_pools=None, max_positions=None):
+    """(batch_id, pool) -> (positions, amount0, amount1), valued at the smallest id's price."""
+    rows = positions.drop_duplicates()
+    liquidity = rows.liquidity.map(lambda t: number(t) if isinstance(t, str) else None)
+    rows = rows.assign(L=liquidity)[liquidity.notna() & (liquidity > 0)]
+    rows = rows.assign(pk=rows.pool_id.str.lower(), cur=rows.pool_sqrt_price.astype(float) / 2**96)
+    out = {}
+    for (b, pk), g in rows.groupby(["batch_id", "pk"]):
+        if capped_pools is not None and pk not in capped_pools.get(b, ()):
+            continue
+        if max_positions is not None:
+            g = g.sort_values("position_id").head(max_positions)
+        ref = g.loc[g.position_id.astype("int64").idxmin()]
+        a0 = a1 = 0.0
+        for r in g.itertuples():
+            lo, hi = sorted((math.sqrt(1.0001 ** r.tick_lower), math.sqrt(1.0001 ** r.tick_upper)))
+            p = min(max(ref.cur, lo), hi)
+            a0 += r.L * (hi - p) / (p * hi) if ref.cur < hi else 0.0
+            a1 += r.L * (p - lo) if ref.cur > lo else 0.0
+        out[(b, pk)] = (len(g), a0 / 10 ** int(ref.token0_decimals), a1 / 10 ** int(ref.token1_decimals))
+    return out
+
+
+def first_pools(payloads, limit=55):
+    out = {}
+    for (_, b), body in counting(payloads, "pools").items():
+        value, ok = parse(body)
+        data = value.get("data") if ok and isinstance(value, dict) else None
+        items = data.get("pools") if isinstance(data, dict) else None
+        if not isinstance(items, list):
+            continue
+        seen = []
+        for it in items:
+            pid = (text(it.get("id")) or "").lower() if isinstance(it, dict) else ""
+            if pid and pid not in seen:
+                seen.append(pid)
+        out[b] = set(seen[:limit])
+    return out

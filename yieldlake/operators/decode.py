@@ -16,7 +16,6 @@ from yieldlake.functions.numbers import NON_FINITE_TOKENS, is_decimal_text, pars
 from yieldlake.functions.text import (
     as_array,
     as_map,
-    is_array,
     is_json_null,
     is_nonfinite_number,
     is_object,

@@ -10,7 +10,6 @@ not depend on how the input was split into micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yieldlake.operators import pools
 from yieldlake.session import prepare, scratch_path
