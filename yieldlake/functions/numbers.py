@@ -31,8 +31,8 @@ def parse_number(text: Column) -> Column:
     numbers to the collectors.  A finite text can still overflow to infinity
     (``1e400``), which is nulled as well.
     """
-    value = F.when(is_decimal_text(text), F.trim(text).try_cast("double"))
-    return F.when(is_finite(value), value)
+    value = F.trim(text).try_cast("double")
+    return F.when(is_decimal_text(text) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def is_finite(x: Column) -> Column:
