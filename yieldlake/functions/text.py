@@ -63,11 +63,6 @@ def is_nonfinite_number(v: Column) -> Column:
     return (variant_type(v) == "DOUBLE") & F.lower(vtext(v)).isin("nan", "infinity", "-infinity")
 
 
-def canonical_json(v: Column) -> Column:
-    """Canonical text of a parsed value: object keys sorted, numbers normalized."""
-    return F.to_json(v)
-
-
 def iso_timestamp(ts: Column) -> Column:
     """A timestamp as 2024-01-01T12:00:00, no zone."""
     return F.date_format(ts, ISO_SECONDS)

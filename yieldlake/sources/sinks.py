@@ -72,7 +72,3 @@ def append_unified(unified: DataFrame, table_root: str, inserted_at) -> None:
     key = moment.strftime("%Y%m%dT%H%M%S")
     rows = unified.withColumn("inserted_at", F.lit(moment).cast("timestamp")).withColumn("run", F.lit(key))
     _overwrite_partitions(rows, f"{table_root}/unified_yields", ["run"])
-
-
-def read_stored(spark, table_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{table_root}/{name}")

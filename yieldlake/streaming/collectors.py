@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,12 +117,11 @@ def collector_handler(spark: SparkSession, state_root: str, registry: DataFrame,
 
 
 def _landed(spark: SparkSession, path: str, touched: DataFrame):
+    """Everything landed so far for the touched batch ids; None before anything landed."""
     try:
         rows = spark.read.parquet(path)
-    except Exception as err:  # nothing landed yet under this path
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    except AnalysisException:
+        return None
     return rows.drop("epoch").join(touched, "batch_id", "left_semi")
 
 
