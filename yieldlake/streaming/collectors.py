@@ -31,7 +31,15 @@ from yieldlake.schemas import FEED_CHAIN
 from yieldlake.session import prepare, scratch_path
 from yieldlake.sources import sinks
 from yieldlake.sources.tables import read_table
-from yieldlake.streaming.sources import overwrite_partitions, read_landed_stream, run_micro_batches, write_epoch
+from yieldlake.streaming.sources import (
+    landed_rows,
+    overwrite_partitions,
+    read_landed_stream,
+    run_micro_batches,
+    touched_batches,
+    touched_frame,
+    write_epoch,
+)
 
 HASHING = ("bifrost", "hydration_price")
 ALL_COLLECTORS = ("bifrost", "hydration", "hydration_price", "moonbeam")
@@ -66,8 +74,11 @@ def collector_handler(spark: SparkSession, state_root: str, registry: DataFrame,
         write_epoch(payload_part, landed_payloads, epoch_id, ["batch_id"])
         if "moonbeam" in collectors:
             write_epoch(position_part, landed_positions, epoch_id, ["batch_id"])
-        touched = batch.select("batch_id").distinct()
-        payloads = _landed(spark, landed_payloads, touched)
+        ids = touched_batches(batch)
+        if ids == []:
+            return
+        touched = touched_frame(spark, batch, ids)
+        payloads = _landed(spark, landed_payloads, batch, ids)
         if payloads is None:
             return
         created = F.current_timestamp()
@@ -98,7 +109,7 @@ def collector_handler(spark: SparkSession, state_root: str, registry: DataFrame,
                 facts = sinks.stamp_batch(good.select("batch_id", "asset_id", "symbol", "price_usdt", "line_no"), created, [F.col("line_no")])
                 sinks.append_batch(facts.drop("line_no"), facts_root, "asset_prices")
         if "moonbeam" in collectors:
-            positions = _landed(spark, landed_positions, touched)
+            positions = _landed(spark, landed_positions, batch, ids)
             if positions is None:
                 positions = spark.createDataFrame([], position_part.schema)
             rows = ingest.pool_rows(payloads, positions)
@@ -116,13 +127,13 @@ def collector_handler(spark: SparkSession, state_root: str, registry: DataFrame,
     return handle
 
 
-def _landed(spark: SparkSession, path: str, touched: DataFrame):
-    """Everything landed so far for the touched batch ids; None before anything landed."""
+def _landed(spark: SparkSession, path: str, batch: DataFrame, ids):
+    """Everything landed so far for the micro-batch's batch ids; None before anything landed."""
     try:
         rows = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return rows.drop("epoch").join(touched, "batch_id", "left_semi")
+    return landed_rows(rows.drop("epoch"), batch, ids)
 
 
 def committed_batches(state: DataFrame) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldlake.operators import pools
 from yieldlake.session import prepare, scratch_path
-from yieldlake.streaming.sources import overwrite_partitions, read_landed_stream, run_micro_batches, write_epoch
+from yieldlake.streaming.sources import (
+    landed_rows,
+    overwrite_partitions,
+    read_landed_stream,
+    run_micro_batches,
+    touched_batches,
+    write_epoch,
+)
 
 
 def reserves_handler(spark: SparkSession, state_root: str):
@@ -21,9 +28,11 @@ def reserves_handler(spark: SparkSession, state_root: str):
     output = f"{state_root}/reserves"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("batch_id").distinct()
+        ids = touched_batches(batch)
+        if ids == []:
+            return
         write_epoch(batch, landed, epoch_id, ["batch_id"])
-        rows = spark.read.parquet(landed).drop("epoch").join(touched, "batch_id", "left_semi")
+        rows = landed_rows(spark.read.parquet(landed).drop("epoch"), batch, ids)
         reserves = pools.pool_reserves(rows)
         overwrite_partitions(reserves, output, ["batch_id"])
 

@@ -41,6 +41,35 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols: list[st
     )
 
 
+# Beyond this many batch ids in one micro-batch (a large backfill), the landed
+# history is joined instead of pruned by a literal list.
+MAX_PRUNED_BATCHES = 5000
+
+
+def touched_batches(batch: DataFrame, limit: int = MAX_PRUNED_BATCHES):
+    """The distinct batch ids of a micro-batch, or None when there are more than ``limit``.
+
+    A micro-batch carries one id per collector run (hourly), so the list is
+    small; collecting it lets the reads below prune landed partitions.
+    """
+    ids = [r.batch_id for r in batch.select("batch_id").distinct().limit(limit + 1).collect()]
+    return None if len(ids) > limit else ids
+
+
+def touched_frame(spark, batch: DataFrame, ids) -> DataFrame:
+    """The micro-batch's batch ids as a one-column DataFrame."""
+    if ids is not None:
+        return spark.createDataFrame([(i,) for i in ids], "batch_id long")
+    return batch.select("batch_id").distinct()
+
+
+def landed_rows(landed: DataFrame, batch: DataFrame, ids) -> DataFrame:
+    """Landed rows of the micro-batch's batch ids, pruned by partition when the ids are known."""
+    if ids is not None:
+        return landed.filter(F.col("batch_id").isin(ids))
+    return landed.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
@@ -52,8 +81,20 @@ def run_micro_batches(
     once: bool = True,
     interval: str = "1 hour",
 ):
-    """Run ``handler`` on every micro-batch; once over what is available, or on a timer."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Run ``handler`` on every micro-batch; once over what is available, or on a timer.
+
+    The micro-batch is cached while its handler runs, since the handler reads
+    it several times; a lost executor only means re-reading the source files.
+    """
+
+    def cached(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(cached).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     query = writer.start()
     if once:
