@@ -129,3 +129,19 @@ def test_strict_number_text_rule(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_number(F.col("t"))).collect()]
     assert got == [1.0, -2.5, 0.5, 1000.0, None, None, None, None, None, None, None, None]
+
+
+def test_body_parsing_edge_cases(spark):
+    from tests.landing_rows import landing, reply
+    from yieldlake.operators.landing import read_payloads
+    from yieldlake.operators.decode import flatten_site
+    from yieldlake.session import prepare
+
+    prepare(spark)
+    # Made-up bodies: trailing text, a cut-off object, a repeated key, bare NaN, white space only.
+    bodies = ['{"a": 1} trailing', '{"a": [1, 2', '{"x": {"apy": 1}, "x": {"apy": 2}}', "NaN", "   ", '[1, 2] ']
+    rows = [reply("site", 1_748_736_000 + i, b) for i, b in enumerate(bodies)]
+    kinds = [r.kind for r in read_payloads(landing(spark, rows)).orderBy("batch_id").collect()]
+    assert kinds == ["bad", "bad", "object", "scalar", "empty", "array"]
+    site = flatten_site(landing(spark, [rows[2]])).collect()
+    assert [(r.asset, r.metric, r.value_text) for r in site] == [("x", "apy", "2")]

@@ -16,9 +16,14 @@ def parse_body(body: Column) -> Column:
     Bare NaN, Infinity and -Infinity are accepted as numbers (they become
     DOUBLE values, unlike the quoted texts, which stay strings).  A repeated
     object key keeps its last value when the session allows duplicate keys
-    (see ``yieldlake.session.prepare``).
+    (see ``yieldlake.session.prepare``).  The JSON reader stops after the
+    first complete value, so a body that opens an object or list must also
+    close it as its last character; trailing text makes it unparseable.
     """
-    return F.from_json(body, "variant")
+    text = F.trim(body)
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    closed = ((first != "{") | (last == "}")) & ((first != "[") | (last == "]"))
+    return F.when(closed, F.from_json(body, "variant"))
 
 
 def variant_type(v: Column) -> Column:
