@@ -24,21 +24,25 @@ def unified_yield_history(store: FactStore) -> DataFrame:
 def daily_yield_summary(store: FactStore) -> DataFrame:
     """Per chain, item and UTC day: samples and the lowest, average and highest APY.
 
-    Committed rows, exact repeats once.  Days without a non-null APY give no row.
+    Committed rows, exact repeats once.  Stored rows that share
+    (batch_id, row_seq) are copies of one write, so removing repeats from the
+    few columns used (a hash aggregate) equals removing them from whole rows.
+    Days without a non-null APY give no row.
     """
-    farm = store.committed("asset_yields").dropDuplicates().select(
-        F.lit("hydration").alias("chain"), F.col("asset_id").alias("item"),
+    keys = ["batch_id", "row_seq"]
+    farm = store.committed("asset_yields").select(
+        *keys, F.lit("hydration").alias("chain"), F.col("asset_id").alias("item"),
         F.col("total_apr").alias("apy"), "created_at",
-    )
-    pools = store.committed("pool_metrics").dropDuplicates().select(
-        F.lit("moonbeam").alias("chain"), F.col("pool_id").alias("item"),
+    ).distinct()
+    pools = store.committed("pool_metrics").select(
+        *keys, F.lit("moonbeam").alias("chain"), F.col("pool_id").alias("item"),
         F.col("final_apr").alias("apy"), "created_at",
-    )
-    site = yield_rows(store.committed("site_metrics").dropDuplicates()).select(
-        F.lit("bifrost").alias("chain"), F.lower("Asset").alias("item"),
+    ).distinct()
+    site = yield_rows(store.committed("site_metrics")).select(
+        *keys, F.lit("bifrost").alias("chain"), F.lower("Asset").alias("item"),
         effective_apy(F.col("apy"), F.col("apyBase"), F.col("apyReward")).cast("double").alias("apy"),
         "created_at",
-    )
+    ).distinct()
     rows = farm.unionByName(pools).unionByName(site).filter(F.col("apy").isNotNull())
     return rows.groupBy("chain", "item", F.to_date("created_at").alias("day")).agg(
         F.count("*").alias("samples"),
@@ -103,7 +107,7 @@ def apy_quantiles_by_chain(history: DataFrame, accuracy: int = 10000) -> DataFra
 
 def parse_text_metrics(site: DataFrame) -> DataFrame:
     """Site metrics stored as text (percentages with separators) as decimals."""
-    return site.dropDuplicates(["batch_id", "row_seq"]).select(
+    return site.select("batch_id", "row_seq", "mev_7day_apy", "gasFeeApy").distinct().select(
         "batch_id", "row_seq",
         text_to_decimal38(F.col("mev_7day_apy")).alias("mev_7day_apy"),
         text_to_decimal38(F.col("gasFeeApy")).alias("gas_fee_apy"),
@@ -112,7 +116,8 @@ def parse_text_metrics(site: DataFrame) -> DataFrame:
 
 def stored_fee_apr(asset_yields: DataFrame, fee_rate: float = 0.0025) -> DataFrame:
     """The fee APR of every stored farmed-asset row, unrounded."""
-    return asset_yields.dropDuplicates(["batch_id", "row_seq"]).select(
+    rows = asset_yields.select("batch_id", "row_seq", "asset_id", "tvl_usd", "volume_usd").distinct()
+    return rows.select(
         "batch_id", "row_seq", "asset_id",
         fee_apr(F.col("tvl_usd"), F.col("volume_usd"), fee_rate).alias("fee_apr"),
     )

@@ -102,9 +102,9 @@ def latest_yield_per_asset(store: FactStore) -> DataFrame:
         "asset_key", F.col("w.created_at").alias("created_at"), F.col("w.batch_id").alias("batch_id")
     )
     winners = rows.join(newest, ["asset_key", "created_at", "batch_id"], "left_semi")
-    return winners.dropDuplicates(["batch_id", "row_seq"]).select(
+    return winners.select(
         "batch_id", "row_seq", "Asset", "tvl", "apy", "apyBase", "apyReward", "created_at"
-    )
+    ).distinct()
 
 
 def price_book(store: FactStore) -> DataFrame:
