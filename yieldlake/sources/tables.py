@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.schemas import FACT_FEED, FACT_TABLES
+from yieldlake.schemas import FACT_FEED, FACT_TABLES, TABLE_DDL
 from yieldlake.session import prepare
 
 
@@ -21,8 +21,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one stored table.  Projection and filters reach the Parquet reader."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Scan one stored table with its declared schema (no footer inference).
+
+    Projection and filters reach the Parquet reader.
+    """
+    reader = spark.read
+    if name in TABLE_DDL:
+        reader = reader.schema(TABLE_DDL[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def _ts(value) -> Column:

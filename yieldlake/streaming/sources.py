@@ -15,12 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlake.schemas import TABLE_DDL
 from yieldlake.sources.tables import table_path
 
 
 def read_landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name/``)."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    schema = TABLE_DDL.get(name) or spark.read.parquet(table_path(folder, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
