@@ -11,12 +11,14 @@ computation.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from yieldlake.schemas import LANDING_SCHEMA
@@ -58,6 +60,15 @@ def call_with_backoff(transport: Transport, request: dict, timeout: float, retri
     return status, body, fetched
 
 
+def _ship_by_value(transport) -> None:
+    """Send this module and the transport's module with the tasks, so executors
+    need neither installed (only pandas and pyspark)."""
+    for name in {__name__, type(transport).__module__}:
+        module = sys.modules.get(name)
+        if module is not None and name not in ("__main__", "builtins"):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def fetch_payloads(
     requests: DataFrame,
     transport: Transport,
@@ -73,6 +84,7 @@ def fetch_payloads(
     bounds the number of concurrent callers.
     """
     columns = requests.columns
+    _ship_by_value(transport)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
