@@ -126,9 +126,11 @@ def price_batches(payloads: DataFrame, registry: DataFrame, max_id: int = 30) ->
 def pool_rows(payloads: DataFrame, positions: DataFrame) -> DataFrame:
     """One pool row per moonbeam batch and pool, with APRs, 24-hour deltas and reserves."""
     items = decode.last_item_per_pool(decode.pool_items(payloads)).select("*", *decode.delta_columns())
-    apr = decode.decode_pool_aprs(payloads).select("batch_id", "pool_id", F.col("apr").alias("pa"))
+    apr = decode.decode_pool_aprs(payloads).select(
+        "batch_id", "pool_id", F.col("apr").alias("pa"), F.lit(True).alias("pa_listed")
+    )
     farming = decode.decode_farming_aprs(payloads).select(
-        "batch_id", "pool_id", F.col("apr").alias("fa"), F.col("token_rewards").alias("tr")
+        "batch_id", "pool_id", F.col("apr").alias("fa"), F.col("token_rewards").alias("tr"), F.lit(True).alias("fa_listed")
     )
     reserves = pools.pool_reserves(positions).select(
         "batch_id", F.col("pool_id").alias("pool_key"), "amount_token0", "amount_token1"
@@ -139,8 +141,10 @@ def pool_rows(payloads: DataFrame, positions: DataFrame) -> DataFrame:
         .withColumn("pool_key", F.lower("pool_id"))
         .join(reserves, ["batch_id", "pool_key"], "left")
     )
-    pools_apr = F.coalesce("pa", F.lit(0.0))
-    farming_apr = F.coalesce("fa", F.lit(0.0))
+    # A pool missing from an APR reply (or a failed reply) gets 0; a listed but
+    # unreadable value stays NULL.
+    pools_apr = F.when(F.col("pa_listed").isNull(), F.lit(0.0)).otherwise(F.col("pa"))
+    farming_apr = F.when(F.col("fa_listed").isNull(), F.lit(0.0)).otherwise(F.col("fa"))
     return rows.select(
         "batch_id", "pool_id",
         "token0_id", "token0_symbol", "token0_name", "token0_decimals",
