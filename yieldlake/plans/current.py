@@ -46,36 +46,44 @@ def top_yields(unified: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_yields_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chain, the ten highest current yields of the unified table."""
     return top_yields(unified_yields(spark, tables_dir))
 
 
 def latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fact table, the latest committed batch by write time: the base of every 'now' view."""
     return latest.latest_batch(FactStore.load(spark, tables_dir))
 
 
 def feed_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest committed batch and time of the four snapshot feeds, and the newest of those times."""
     return latest.feed_heads(FactStore.load(spark, tables_dir))
 
 
 def latest_price_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest known staking price of every symbol over all history, ignoring case."""
     return latest.latest_price_per_symbol(FactStore.load(spark, tables_dir, tables=["staking_assets"]))
 
 
 def latest_yield_per_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest yield row of every staking asset over all history."""
     return latest.latest_yield_per_asset(FactStore.load(spark, tables_dir, tables=["site_metrics"]))
 
 
 def price_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current price per symbol: the latest price batch first, staking prices for the rest."""
     return latest.price_book(FactStore.load(spark, tables_dir, tables=["asset_prices", "staking_assets"]))
 
 
 def site_with_staking_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site yields of the newest batch with both site and staking rows, with staking prices."""
     return latest.site_with_staking_price(
         FactStore.load(spark, tables_dir, tables=["site_metrics", "staking_assets"])
     )
 
 
 def cross_protocol_yields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest staking-site yields matched with the latest farmed-asset yields of the same symbol."""
     return latest.cross_protocol_yields(FactStore.load(spark, tables_dir, tables=["site_metrics", "asset_yields"]))
 
 

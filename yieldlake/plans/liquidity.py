@@ -14,20 +14,25 @@ def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token amounts of every active position at its pool's current price."""
     return pools.position_amounts_table(_positions(spark, tables_dir))
 
 
 def pool_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token reserves of every pool in every batch, summed over all active positions."""
     return pools.pool_reserves(_positions(spark, tables_dir))
 
 
 def position_range_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pool and batch, active positions below, inside and above the current price."""
     return pools.position_range_status(_positions(spark, tables_dir))
 
 
 def approx_distinct_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct positions each pool has ever had."""
     return pools.approx_distinct_positions(_positions(spark, tables_dir))
 
 
 def pool_reserve_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One closing reserve per pool and day, from the day's last batch that saw the pool."""
     return pools.pool_reserve_daily(pool_reserves(spark, tables_dir))
