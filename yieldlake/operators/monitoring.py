@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from yieldlake.operators.latest import yield_rows
 from yieldlake.sources.tables import FactStore
 
-# Fact table -> expression naming one listed item in it.
+# Fact table -> (column naming one listed item in it, whether it matches ignoring case).
 LISTED_ITEMS = {
-    "site_metrics": F.lower("Asset"),
-    "staking_assets": F.lower("symbol"),
-    "asset_yields": F.col("asset_id"),
-    "asset_prices": F.col("asset_id"),
-    "pool_metrics": F.col("pool_id"),
+    "site_metrics": ("Asset", True),
+    "staking_assets": ("symbol", True),
+    "asset_yields": ("asset_id", False),
+    "asset_prices": ("asset_id", False),
+    "pool_metrics": ("pool_id", False),
 }
 
 
@@ -52,7 +52,8 @@ def stale_listings(store: FactStore) -> DataFrame:
     table_name, item, previous_batch_id, latest_batch_id.
     """
     parts = []
-    for name, item in LISTED_ITEMS.items():
+    for name, (column, fold_case) in LISTED_ITEMS.items():
+        item = F.lower(column) if fold_case else F.col(column)
         batches = _batches(store, name)
         latest = batches.agg(F.max(F.struct("created_at", "batch_id")).alias("w")).select(
             F.col("w.batch_id").alias("latest_batch_id"), F.col("w").alias("latest_key")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldlake.operators import latest, unify
+from yieldlake.operators import latest, monitoring, unify
 from yieldlake.sources.tables import FactStore
 
 
@@ -89,13 +89,9 @@ def cross_protocol_yields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yield_spread_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the current APYs of one asset differ between chains, and where it pays most."""
-    from yieldlake.operators.monitoring import yield_spread_by_symbol as spread
-
-    return spread(unified_yields(spark, tables_dir))
+    return monitoring.yield_spread_by_symbol(unified_yields(spark, tables_dir))
 
 
 def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assets, symbols and pools that were in a table's previous batch but not its latest one."""
-    from yieldlake.operators.monitoring import stale_listings as stale
-
-    return stale(FactStore.load(spark, tables_dir))
+    return monitoring.stale_listings(FactStore.load(spark, tables_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.operators import ingest, pools
+from yieldlake.operators import decode, ingest, pools
 from yieldlake.operators.fingerprint import canonical_body, digest
 from yieldlake.operators.landing import counting_replies
 from yieldlake.session import prepare
@@ -116,8 +116,6 @@ def store_staking(spark: SparkSession, tables_dir: str, out_root: str, created_a
 
 def store_asset_yields(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
     """Write asset_yields rows and one ledger row per batch with rows; quarantine unusable APRs."""
-    from yieldlake.operators import decode
-
     payloads, registry = _read(spark, tables_dir, "payloads", "asset_registry")
     rows = ingest.asset_yield_rows(payloads, registry).withColumn("timestamp", F.lit(created_at).cast("timestamp"))
     quarantine = decode.farm_apr_quarantine(payloads)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlake.sources.sinks import null_non_finite_doubles
+
 
 def read_facts_jdbc(
     spark: SparkSession,
@@ -46,10 +48,8 @@ def read_facts_jdbc(
 
 def append_facts_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000) -> None:
     """Append fact rows with batched inserts (NaN and infinities stored as NULL)."""
-    from yieldlake.sources.sinks import _null_non_finite_doubles
-
     props = {**(properties or {}), "batchsize": str(batch_size)}
-    _null_non_finite_doubles(rows).write.mode("append").jdbc(url, table, properties=props)
+    null_non_finite_doubles(rows).write.mode("append").jdbc(url, table, properties=props)
 
 
 def committed_over_jdbc(facts: DataFrame, ledger: DataFrame, feed: str) -> DataFrame:

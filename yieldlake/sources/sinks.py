@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from yieldlake.functions.numbers import finite_or_null
 
 
-def _null_non_finite_doubles(df: DataFrame) -> DataFrame:
+def null_non_finite_doubles(df: DataFrame) -> DataFrame:
     """Store NaN and infinities as NULL, as the database did."""
     return df.select(
         *[
@@ -52,7 +52,7 @@ def append_batch(rows: DataFrame, table_root: str, name: str) -> None:
 
     NaN and infinities are stored as NULL.  No rows means no write.
     """
-    _overwrite_partitions(_null_non_finite_doubles(rows), f"{table_root}/{name}", ["batch_date", "batch_id"])
+    _overwrite_partitions(null_non_finite_doubles(rows), f"{table_root}/{name}", ["batch_date", "batch_id"])
 
 
 def commit_batch(batches: DataFrame, table_root: str, feed: str, chain: str, created_at) -> None:
