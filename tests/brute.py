@@ -29,9 +29,11 @@ def parse(body):
         return None, False
 
 
-def counting(payloads: pd.DataFrame, feed: str) -> dict:
-    """(key, batch_id) -> body of the last landed status-200 reply."""
+def counting(payloads: pd.DataFrame, feed: str, usable=None) -> dict:
+    """(key, batch_id) -> body of the last landed status-200 reply (among ``usable`` parsed bodies)."""
     rows = payloads[(payloads.feed == feed) & (payloads.status == 200)]
+    if usable is not None:
+        rows = rows[[usable(*parse(b)) for b in rows.body]]
     keyed = feed in ("tvl", "volume")
     best = {}
     for r in rows.itertuples():
@@ -80,10 +82,8 @@ def kind(body):
 
 def flatten_site(payloads):
     out = []
-    for (_, batch), body in counting(payloads, "site").items():
+    for (_, batch), body in counting(payloads, "site", lambda v, ok: ok and isinstance(v, dict)).items():
         value, ok = parse(body)
-        if not ok or not isinstance(value, dict):
-            continue
         for name, v in value.items():
             pairs = v.items() if isinstance(v, dict) else [("Value", v)]
             for metric, m in pairs:
@@ -94,7 +94,10 @@ def flatten_site(payloads):
 def explode_staking(payloads):
     defaults = {"contractAddress": "", "symbol": "", "slug": "", "baseSlug": "", "fee": 10.0, "exchangeRatio": 1.0}
     out = []
-    for (_, batch), body in counting(payloads, "staking").items():
+    def usable(v, ok):
+        return ok and isinstance(v, dict) and isinstance(v.get("supportedAssets"), list)
+
+    for (_, batch), body in counting(payloads, "staking", usable).items():
         value, ok = parse(body)
         if not ok or not isinstance(value, dict) or not isinstance(value.get("supportedAssets"), list):
             continue
@@ -114,7 +117,7 @@ def explode_staking(payloads):
 
 def decode_farm_aprs(payloads):
     out = []
-    for (_, batch), body in counting(payloads, "farm_apr").items():
+    for (_, batch), body in counting(payloads, "farm_apr", lambda v, ok: ok and isinstance(v, dict)).items():
         value, ok = parse(body)
         if not ok or not isinstance(value, dict):
             continue

@@ -145,3 +145,22 @@ def test_body_parsing_edge_cases(spark):
     assert kinds == ["bad", "bad", "object", "scalar", "empty", "array"]
     site = flatten_site(landing(spark, [rows[2]])).collect()
     assert [(r.asset, r.metric, r.value_text) for r in site] == [("x", "apy", "2")]
+
+
+def test_late_unusable_reply_rules(spark):
+    from tests.landing_rows import landing, reply
+    from yieldlake.operators.decode import flatten_site
+    from yieldlake.operators.ingest import staking_batches
+
+    b = 1_748_736_000
+    # Made-up replies: a good site reply, then a later cut-off one for the same batch.
+    rows = [
+        reply("site", b, '{"vDOT": {"apy": 5}}', landed_after=10),
+        reply("site", b, '{"vDOT": {"ap', landed_after=20),
+        reply("staking", b, '{"supportedAssets": []}'),
+    ]
+    df = landing(spark, rows)
+    # The site decoder takes the last usable reply ...
+    assert [(r.asset, r.value_text) for r in flatten_site(df).collect()] == [("vDOT", "5")]
+    # ... while the collector judges the last reply as it landed.
+    assert [r.outcome for r in staking_batches(df).collect()] == ["failed"]

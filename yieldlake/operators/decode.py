@@ -48,7 +48,7 @@ def integer_of(v: Column, path: str, type_name: str = "int") -> Column:
 
 def flatten_site_values(payloads: DataFrame) -> DataFrame:
     """Long rows (batch_id, asset, metric, value) of each counting site reply; value is a VARIANT."""
-    site = counting_replies(payloads, "site").filter(is_object(F.col("v")))
+    site = counting_replies(payloads, "site", usable=is_object)
     names = site.select("batch_id", F.explode(as_map(F.col("v"))).alias("asset", "val"))
     metrics = F.when(is_object(F.col("val")), as_map(F.col("val"))).otherwise(
         F.create_map(F.lit("Value"), F.col("val"))
@@ -85,10 +85,14 @@ def infer_numeric_columns(cleaned_site: DataFrame) -> DataFrame:
 
 # --- staking ----------------------------------------------------------------
 
+def has_asset_list(v: Column) -> Column:
+    return is_object(v) & as_array(v, "$.supportedAssets").isNotNull()
+
+
 def staking_replies(payloads: DataFrame) -> DataFrame:
-    """Counting staking replies that parse and hold a supportedAssets list (column ``assets``)."""
-    replies = counting_replies(payloads, "staking").filter(is_object(F.col("v")))
-    return replies.withColumn("assets", as_array(F.col("v"), "$.supportedAssets")).filter(F.col("assets").isNotNull())
+    """The last landed staking reply per batch that holds a supportedAssets list (column ``assets``)."""
+    replies = counting_replies(payloads, "staking", usable=has_asset_list)
+    return replies.withColumn("assets", as_array(F.col("v"), "$.supportedAssets"))
 
 
 def _staking_field(item: Column, key: str) -> Column:
@@ -248,9 +252,16 @@ def top_pools_by_fees(deltas: DataFrame, n: int = 10) -> DataFrame:
 
 # --- hydration --------------------------------------------------------------
 
-def decode_farm_aprs_with_kind(payloads: DataFrame) -> DataFrame:
-    """Farm APR entries with an ``is_error_object`` flag for quarantine."""
-    replies = counting_replies(payloads, "farm_apr").filter(is_object(F.col("v")))
+def decode_farm_aprs_with_kind(payloads: DataFrame, last_usable: bool = True) -> DataFrame:
+    """Farm APR entries with an ``is_error_object`` flag for quarantine.
+
+    By default the last landed reply that is an object counts; with
+    ``last_usable=False`` the last landed reply counts and must be an object.
+    """
+    if last_usable:
+        replies = counting_replies(payloads, "farm_apr", usable=is_object)
+    else:
+        replies = counting_replies(payloads, "farm_apr").filter(is_object(F.col("v")))
     rows = replies.select("batch_id", F.explode(as_map(F.col("v"))).alias("asset_id", "val"))
     val = F.col("val")
     obj = is_object(val)
@@ -297,9 +308,14 @@ def decode_latest_volume(payloads: DataFrame) -> DataFrame:
 
 # --- prices -----------------------------------------------------------------
 
-def quote_replies(payloads: DataFrame) -> DataFrame:
-    """Counting quotes replies, with ``items`` set when the body is a JSON array."""
-    return counting_replies(payloads, "quotes").withColumn("items", as_array(F.col("v")))
+def quote_replies(payloads: DataFrame, arrays_only: bool = False) -> DataFrame:
+    """Counting quotes replies, with ``items`` set when the body is a JSON array.
+
+    With ``arrays_only`` the last landed reply among those that are arrays
+    counts; otherwise the last landed reply is judged as it is.
+    """
+    usable = (lambda v: as_array(v).isNotNull()) if arrays_only else None
+    return counting_replies(payloads, "quotes", usable=usable).withColumn("items", as_array(F.col("v")))
 
 
 def quote_items(replies: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def asset_yield_rows(payloads: DataFrame, registry: DataFrame, fee_rate: float =
     tvl_usd, volume_usd.  The registry is a fixed list of a few hundred ids
     and is broadcast.
     """
-    farm = decode.decode_farm_aprs(payloads).filter(F.col("farm_apr").isNotNull())
+    farm = decode.decode_farm_aprs_with_kind(payloads, last_usable=False).filter(F.col("farm_apr").isNotNull())
     tvl = decode.decode_tvl(payloads)
     volume = decode.decode_latest_volume(payloads)
     names = F.broadcast(registry_by_id(registry).select("asset_id", "symbol", F.lit(True).alias("known")))
@@ -69,8 +69,9 @@ def price_batches(payloads: DataFrame, registry: DataFrame, max_id: int = 30) ->
     price_ok, for every kept row of every batch.
     """
     batches = payloads.filter(F.col("feed") == "quotes").select("batch_id").distinct()
-    replies = decode.quote_replies(payloads).filter(F.col("items").isNotNull()).select("batch_id")
-    items = decode.quote_items(decode.quote_replies(payloads))
+    chosen = decode.quote_replies(payloads)
+    replies = chosen.filter(F.col("items").isNotNull()).select("batch_id")
+    items = decode.quote_items(chosen)
     item = F.col("item")
     quoted = items.select(
         "batch_id", "item_no", vtext(item, "$.assetId").alias("asset_id"),

@@ -40,16 +40,21 @@ def current_replies(payloads: DataFrame) -> DataFrame:
     )
 
 
-def counting_replies(payloads: DataFrame, feeds: list[str] | str) -> DataFrame:
+def counting_replies(payloads: DataFrame, feeds: list[str] | str, usable=None) -> DataFrame:
     """The counting reply (status 200, last landed) per (feed, key, batch_id) of the given feeds.
 
     Only the keyed feeds (TVL and volume, one request per asset) keep their
     key; for the others the last landed reply of the batch counts, whatever
-    key it carries.  Adds ``v``, the body parsed to a VARIANT (NULL when it does not parse).
+    key it carries.  With ``usable`` (a predicate on the parsed body), only
+    replies it accepts compete, so an unusable late reply does not hide a
+    usable earlier one; without it the last reply counts as it is.
+    Adds ``v``, the body parsed to a VARIANT (NULL when it does not parse).
     """
     feeds = [feeds] if isinstance(feeds, str) else feeds
     key = F.when(F.col("feed").isin(KEYED_FEEDS), F.col("key"))
     ok = payloads.filter((F.col("status") == 200) & F.col("feed").isin(feeds)).withColumn("key", key)
+    if usable is not None:
+        ok = ok.filter(usable(parse_body(F.col("body"))))
     pref = _preference(ok_first=False)
     best = ok.groupBy(*REPLY_KEYS).agg(
         F.max(F.struct(*[p.alias(f"p{i}") for i, p in enumerate(pref)], "fetched_at", "landed_at", "body")).alias("w")
