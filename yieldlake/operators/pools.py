@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from yieldlake.functions.numbers import decode_sqrt_price, parse_number, position_amounts
 
 
-def active_positions(positions: DataFrame) -> DataFrame:
-    """Distinct positions whose liquidity reads as a number above 0.
+def usable_positions(positions: DataFrame) -> DataFrame:
+    """Positions whose liquidity reads as a number above 0, with derived numbers, copies kept.
 
     Columns: batch_id, position_id, pool_key (lower-case pool id), tick_lower,
     tick_upper, L (liquidity as a double), cur (decoded square-root price),
-    token0_decimals, token1_decimals.  The numbers are derived before
-    removing redelivered copies, so the one shuffle of positions carries
-    doubles instead of long integer texts; ``distinct`` over these columns is
-    a hash aggregate, shared by every consumer of the result.
+    token0_decimals, token1_decimals.
     """
     rows = positions.select(
         "batch_id",
@@ -36,8 +33,18 @@ def active_positions(positions: DataFrame) -> DataFrame:
         "token0_decimals",
         "token1_decimals",
     )
-    usable = (F.col("L") > 0) & F.col("batch_id").isNotNull() & F.col("pool_key").isNotNull()
-    return rows.filter(usable).distinct()
+    return rows.filter((F.col("L") > 0) & F.col("batch_id").isNotNull() & F.col("pool_key").isNotNull())
+
+
+def active_positions(positions: DataFrame) -> DataFrame:
+    """Distinct positions whose liquidity reads as a number above 0.
+
+    The numbers are derived before removing redelivered copies, so the one
+    shuffle of positions carries doubles instead of long integer texts;
+    ``distinct`` over these columns is a hash aggregate keyed on the whole
+    position, which spreads a hot pool over all tasks.
+    """
+    return usable_positions(positions).distinct()
 
 
 def with_amounts(active: DataFrame, cur_col: str = "cur") -> DataFrame:
@@ -60,7 +67,23 @@ def _position_rank(position_id):
     return F.coalesce(position_id.try_cast("long"), F.lit(2**63 - 1))
 
 
-def reserves_of(active: DataFrame) -> DataFrame:
+def reference_prices(rows: DataFrame) -> DataFrame:
+    """Per (batch_id, pool_key): price and decimals of the smallest position id.
+
+    A minimum is unaffected by redelivered copies, so this reads the usable
+    rows directly (a hash aggregate with map-side partials) and does not wait
+    for the copies to be removed; adaptive execution then sees how small it
+    is before the positions are shuffled for the join.
+    """
+    rank = _position_rank(F.col("position_id"))
+    return rows.groupBy("batch_id", "pool_key").agg(
+        F.min_by("cur", rank).alias("ref_cur"),
+        F.min_by("token0_decimals", rank).alias("dec0"),
+        F.min_by("token1_decimals", rank).alias("dec1"),
+    )
+
+
+def reserves_of(active: DataFrame, reference: DataFrame | None = None) -> DataFrame:
     """Sum the reserves of each (batch_id, pool_key) over the given active positions.
 
     Every position of a group is valued at the price and decimals of the
@@ -70,12 +93,8 @@ def reserves_of(active: DataFrame) -> DataFrame:
     measures it small enough, else a shuffle join with skew splitting), and
     the sums are again partial aggregates.
     """
-    rank = _position_rank(F.col("position_id"))
-    reference = active.groupBy("batch_id", "pool_key").agg(
-        F.min_by("cur", rank).alias("ref_cur"),
-        F.min_by("token0_decimals", rank).alias("dec0"),
-        F.min_by("token1_decimals", rank).alias("dec1"),
-    )
+    if reference is None:
+        reference = reference_prices(active)
     valued = with_amounts(active.join(reference, ["batch_id", "pool_key"]), "ref_cur")
     sums = valued.groupBy("batch_id", "pool_key", "dec0", "dec1").agg(
         F.count("*").alias("positions"),
@@ -93,7 +112,7 @@ def reserves_of(active: DataFrame) -> DataFrame:
 
 def pool_reserves(positions: DataFrame) -> DataFrame:
     """Token reserves of every pool in every batch over all its active positions, in whole tokens."""
-    return reserves_of(active_positions(positions))
+    return reserves_of(active_positions(positions), reference_prices(usable_positions(positions)))
 
 
 def capped_pool_reserves(positions: DataFrame, pool_order: DataFrame, max_pools: int = 55, max_positions: int = 1000) -> DataFrame:
