@@ -1,6 +1,6 @@
 """Collector jobs: counting replies of one batch to the rows a fact table stores.
 
-Each job takes the landing table (and reference inputs) and returns, per
+Each job takes the landing table (and lookup inputs) and returns, per
 batch, what it decided and the rows it would store; the writers in
 ``yieldlake.sources.sinks`` persist them.  All batches in the input are
 handled in one plan, so a backfill and a single hourly run are the same job.

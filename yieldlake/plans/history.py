@@ -1,4 +1,4 @@
-"""Jobs over the full stored history and the reference tables."""
+"""Jobs over the full stored history, the ledger and the asset registry."""
 
 from __future__ import annotations
 
