@@ -35,3 +35,28 @@ def test_fetch_lands_every_request(spark):
     assert rows["tvl"].status == 200 and rows["volume"].status == 404
     assert rows["pools"].status == 599 and "TimeoutError" in rows["pools"].body
     assert all(r.landed_at >= r.fetched_at for r in rows.values())
+
+
+class QuoteServer:
+    """Made-up remote side answering TVL and volume requests for two assets."""
+
+    def __call__(self, request, timeout):
+        if request["feed"] == "tvl":
+            return 200, f'[{{"tvl_usd": {100 * int(request["key"])}}}]'
+        return 200, f'[{{"volume_usd": 1}}, {{"volume_usd": {int(request["key"])}}}]'
+
+
+def test_fetched_replies_land_and_decode(spark, scratch_dir):
+    from yieldlake.operators.decode import decode_latest_volume, decode_tvl
+    from yieldlake.sources.sinks import append_landing
+    from yieldlake.sources.tables import read_table
+
+    requests = spark.createDataFrame(
+        [(f, k, 7) for f in ("tvl", "volume") for k in ("1", "2")], "feed string, key string, batch_id long"
+    )
+    for _ in range(2):  # a retried fetch run replaces its replies
+        append_landing(fetch_payloads(requests, QuoteServer(), partitions=2), scratch_dir)
+    landed = read_table(spark, scratch_dir, "payloads")
+    assert landed.count() == 4
+    assert sorted((r.asset_id, r.tvl_usd) for r in decode_tvl(landed).collect()) == [("1", 100.0), ("2", 200.0)]
+    assert sorted((r.asset_id, r.volume_usd) for r in decode_latest_volume(landed).collect()) == [("1", 1.0), ("2", 2.0)]

@@ -72,3 +72,14 @@ def append_unified(unified: DataFrame, table_root: str, inserted_at) -> None:
     key = moment.strftime("%Y%m%dT%H%M%S")
     rows = unified.withColumn("inserted_at", F.lit(moment).cast("timestamp")).withColumn("run", F.lit(key))
     _overwrite_partitions(rows, f"{table_root}/unified_yields", ["run"])
+
+
+def append_landing(replies: DataFrame, landing_root: str) -> None:
+    """Persist fetched replies to the landing table before anything decodes them.
+
+    Partitioned by feed and batch, and written with dynamic partition
+    overwrite, so re-landing a batch's replies (a retried fetch run) replaces
+    them instead of adding copies.  The table is then read like any landed
+    table: ``<landing_root>/payloads.parquet``.
+    """
+    _overwrite_partitions(replies, f"{landing_root}/payloads.parquet", ["feed", "batch_id"])
