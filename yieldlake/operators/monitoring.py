@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlake.operators.latest import yield_rows
+from yieldlake.operators.latest import latest_price_per_symbol, yield_rows
 from yieldlake.sources.tables import FactStore
 
 # Fact table -> (column naming one listed item in it, whether it matches ignoring case).
@@ -78,3 +78,30 @@ def stale_listings(store: FactStore) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def price_source_divergence(store: FactStore) -> DataFrame:
+    """Per symbol priced by both sources: latest quote price vs newest staking price.
+
+    The quote side is the latest committed price batch (last row per symbol);
+    the staking side is the newest non-null staking price per symbol.  Both
+    sides hold one row per symbol.  Columns: symbol_key, quote_price,
+    staking_price, abs_diff, rel_diff (relative to the staking price, NULL
+    when it is 0), quote_batch_id, staking_batch_id.
+    """
+    quotes = store.latest_rows("asset_prices").filter(
+        F.col("price_usdt").isNotNull() & F.col("symbol").isNotNull() & (F.col("symbol") != "")
+    )
+    quote_side = quotes.groupBy(F.lower("symbol").alias("symbol_key")).agg(
+        F.max_by("price_usdt", "row_seq").alias("quote_price"), F.max("batch_id").alias("quote_batch_id")
+    )
+    staking_side = latest_price_per_symbol(store).select(
+        "symbol_key", F.col("price").cast("double").alias("staking_price"), F.col("batch_id").alias("staking_batch_id")
+    )
+    both = quote_side.join(staking_side, "symbol_key")
+    diff = F.abs(F.col("quote_price") - F.col("staking_price"))
+    return both.select(
+        "symbol_key", "quote_price", "staking_price", diff.alias("abs_diff"),
+        F.when(F.col("staking_price") != 0, diff / F.abs(F.col("staking_price"))).alias("rel_diff"),
+        "quote_batch_id", "staking_batch_id",
+    )

@@ -95,3 +95,10 @@ def yield_spread_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assets, symbols and pools that were in a table's previous batch but not its latest one."""
     return monitoring.stale_listings(FactStore.load(spark, tables_dir))
+
+
+def price_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the latest swap-router quote of each symbol is from its newest staking price."""
+    return monitoring.price_source_divergence(
+        FactStore.load(spark, tables_dir, tables=["asset_prices", "staking_assets"])
+    )
