@@ -49,3 +49,26 @@ JOBS = [
 def test_no_python_evaluation(spark, tiny_dir, module, name):
     plan = getattr(module, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_hot_pool_with_mixed_prices_and_copies(spark, tiny_dir):
+    import math
+
+    import pandas as pd
+
+    from tests import brute
+
+    # Built for the test: a third of the positions moved into one pool of each batch (so that pool
+    # mixes rows of different prices and decimals), then every tenth row delivered twice.
+    positions = brute.load(tiny_dir, "pool_positions")
+    hot = positions.index % 3 == 0
+    positions.loc[hot, "pool_id"] = "0xHOT"
+    skewed = pd.concat([positions, positions.iloc[::10]], ignore_index=True)
+    df = spark.createDataFrame(skewed, schema=read_table(spark, tiny_dir, "pool_positions").schema)
+    got = {(r.batch_id, r.pool_id): r for r in pools.pool_reserves(df.repartition(7)).collect()}
+    want = brute.reserves(skewed)
+    assert set(got) == set(want)
+    for key, (n, a0, a1) in want.items():
+        assert got[key].positions == n
+        assert math.isclose(got[key].amount_token0, a0, rel_tol=1e-9, abs_tol=1e-300)
+        assert math.isclose(got[key].amount_token1, a1, rel_tol=1e-9, abs_tol=1e-300)
