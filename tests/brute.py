@@ -288,7 +288,7 @@ def asset_yields(payloads, registry):
     return out
 
 
-def price_outcomes(payloads, registry, max_id=30):
+def price_outcomes(payloads, registry, max_id=30, stored_rows=None):
     reg = {i: s for i, s in registry_symbols(registry).items() if i < max_id}
     lines = registry.groupby("asset_id").line_no.max().to_dict()
     quotes = counting(payloads, "quotes")
@@ -316,7 +316,10 @@ def price_outcomes(payloads, registry, max_id=30):
             out.append((b, "empty", 0, 0))
         else:
             content = tuple(k for k, _ in kept)
-            out.append((b, "unchanged" if content == prev else "stored", len(kept), 0))
+            stored = content != prev
+            out.append((b, "stored" if stored else "unchanged", len(kept), 0))
+            if stored and stored_rows is not None:
+                stored_rows.extend((b,) + k for k in content)
             prev = content
     return out
 

@@ -32,6 +32,14 @@ def test_price_batch_outcomes(spark, request, folder):
     assert_same(ingest.price_batch_outcomes(spark, tables).collect(), want)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_prices_rows(spark, request, folder):
+    tables, payloads = _tables(request, folder)
+    rows = []
+    brute.price_outcomes(payloads, brute.load(tables, "asset_registry"), stored_rows=rows)
+    assert_same(ingest.ingest_prices(spark, tables).collect(), rows)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_ingest_pools(spark, request, folder):
     tables, payloads = _tables(request, folder)
