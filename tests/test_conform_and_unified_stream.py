@@ -49,3 +49,19 @@ def test_unified_stream_appends_the_current_table_once(spark, tiny_dir, scratch_
     assert_same(got, want, json_cols=(2,))
     newest = spark.read.parquet(f"{tiny_dir}/batch_ledger.parquet").agg({"created_at": "max"}).first()[0]
     assert stored.first().inserted_at == newest.replace(tzinfo=None) if isinstance(newest, dt.datetime) else True
+
+
+def test_old_pool_files_conform_to_the_current_schema(spark, tiny_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from yieldlake.plans.history import conform_schema
+    from yieldlake.sources.tables import read_table
+
+    # Made-up old version of the pool table: 'symbol' for token0_symbol, no token_rewards, int tx_count.
+    current = read_table(spark, tiny_dir, "pool_metrics")
+    old = current.withColumnRenamed("token0_symbol", "symbol").drop("token_rewards").withColumn("tx_count", F.col("tx_count").cast("int"))
+    old.write.parquet(f"{scratch_dir}/pool_metrics.parquet")
+    got = conform_schema(spark, scratch_dir)
+    assert got.schema.simpleString() == current.schema.simpleString()
+    assert got.filter(F.col("token_rewards").isNotNull()).count() == 0
+    assert sorted(r.token0_symbol or "" for r in got.collect()) == sorted(r.token0_symbol or "" for r in current.collect())

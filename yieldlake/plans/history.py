@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from yieldlake.operators import history, quality, quotes
-from yieldlake.schemas import FACT_TABLES
+from yieldlake.schemas import FACT_TABLES, TABLE_DDL
 from yieldlake.session import prepare
 from yieldlake.sources import registry
 from yieldlake.sources.conform import conform
-from yieldlake.sources.tables import FactStore, read_table
+from yieldlake.sources.tables import FactStore, read_table, table_path
 
 
 def unified_yield_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +91,7 @@ def repeated_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pool rows brought to the current pool schema (the richest fact table)."""
-    rows = read_table(prepare(spark), tables_dir, "pool_metrics")
-    return conform(rows, rows.schema)
+    """Stored pool rows, read as written (any schema version), in the current pool schema."""
+    prepare(spark)
+    rows = spark.read.parquet(table_path(tables_dir, "pool_metrics"))
+    return conform(rows, T.StructType.fromDDL(TABLE_DDL["pool_metrics"]))
