@@ -8,7 +8,8 @@ landed tables).  Each micro-batch
 2. re-judges exactly the batch ids it touched, from everything landed for
    them so far, and replaces their per-batch state rows (validity, content
    hash, row count) and, when asked, their fact partitions;
-3. rewrites the small ledger from the per-batch state, last.
+3. commits, last, the touched batches the per-batch state says are stored
+   (one ledger partition per batch, replaced on replay).
 
 Change detection compares a batch with its predecessor by batch id, so a late
 batch is judged in its place and the batch after it is re-judged too: the
@@ -122,7 +123,7 @@ def collector_handler(spark: SparkSession, state_root: str, registry: DataFrame,
         overwrite_partitions(reduce(DataFrame.unionByName, parts), state_path, ["collector", "batch_id"])
         if facts_root:
             ledger = committed_batches(spark.read.parquet(state_path))
-            write_ledger(ledger, facts_root)
+            write_ledger(ledger.join(touched_frame(spark, batch, ids), "batch_id", "left_semi"), facts_root)
 
     return handle
 
@@ -147,12 +148,16 @@ def committed_batches(state: DataFrame) -> DataFrame:
 
 
 def write_ledger(committed: DataFrame, facts_root: str) -> None:
+    """Commit the given batches: one ledger row each, replacing only their own partitions.
+
+    Ledger rows of other batches (and of other writers sharing the folder) are never touched.
+    """
     chain = F.create_map(*[x for k, v in FEED_CHAIN.items() for x in (F.lit(k), F.lit(v))])
     ledger = committed.select(
         F.col("collector").alias("feed"), "batch_id", chain[F.col("collector")].alias("chain"),
         F.lit("F").alias("status"), "data_hash", F.current_timestamp().alias("created_at"),
     )
-    ledger.write.mode("overwrite").parquet(f"{facts_root}/batch_ledger")
+    overwrite_partitions(ledger, f"{facts_root}/batch_ledger", ["feed", "batch_id"])
 
 
 def landing_stream(spark: SparkSession, source_dir: str, with_positions: bool, max_files_per_trigger=None) -> DataFrame:

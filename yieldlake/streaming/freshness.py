@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yieldlake.operators.landing import freshness_report
 from yieldlake.schemas import LANDING_FEEDS
 from yieldlake.session import prepare, scratch_path
-from yieldlake.streaming.sources import read_landed_stream
+from yieldlake.streaming.sources import read_landed_stream, write_epoch
 
 
 def run_stream_feed_freshness(spark: SparkSession, source_dir: str, state_root: str, once: bool = True, max_files_per_trigger=None):
@@ -26,7 +26,9 @@ def run_stream_feed_freshness(spark: SparkSession, source_dir: str, state_root:
     output = f"{state_root}/feed_state"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        # Complete output: each micro-batch writes the whole (small) state as its own
+        # epoch; readers take the newest epoch.  Nothing earlier is rewritten.
+        write_epoch(batch, output, epoch_id, [])
 
     writer = state.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", f"{state_root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -37,7 +39,9 @@ def run_stream_feed_freshness(spark: SparkSession, source_dir: str, state_root:
 
 
 def read_stream_freshness(spark: SparkSession, state_root: str, max_age_seconds: int = 7200) -> DataFrame:
-    state = spark.read.parquet(f"{state_root}/feed_state")
+    epochs = spark.read.parquet(f"{state_root}/feed_state")
+    newest = F.broadcast(epochs.agg(F.max("epoch").alias("epoch")))
+    state = epochs.join(newest, "epoch", "left_semi")
     moment = F.broadcast(state.agg(F.max("last_landed_at").alias("as_of")))
     names = spark.createDataFrame([(f,) for f in LANDING_FEEDS], "feed string")
     rows = names.join(state.select("feed", "last_fetched_at"), "feed", "left").crossJoin(moment)
