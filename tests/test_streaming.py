@@ -121,3 +121,33 @@ def test_stream_ingest_equals_batch_jobs(spark, tiny_dir, landed, scratch_dir):
     assert_same(got, want.collect())
     ledger = spark.read.parquet(f"{state}/facts/batch_ledger")
     assert ledger.count() == sum(1 for r in got if r.stored_rows > 0)
+
+
+def test_crash_mid_batch_then_restart_equals_batch(spark, tiny_dir, landed, scratch_dir):
+    from pyspark.errors import StreamingQueryException
+
+    from yieldlake.streaming.sources import run_micro_batches
+
+    chunks = split_table(tiny_dir, "pool_positions", landed)
+    land(landed, "pool_positions", chunks, [0, 1, 2, 3, 4])
+    state = f"{scratch_dir}/state"
+    handle = reserves.reserves_handler(spark, state)
+    crashed = []
+
+    def crash_once(batch, epoch_id):
+        if epoch_id == 2 and not crashed:
+            # Land the rows, then fail before the reserves are rewritten.
+            from yieldlake.streaming.sources import write_epoch
+
+            write_epoch(batch, f"{state}/positions", epoch_id, ["batch_id"])
+            crashed.append(epoch_id)
+            raise RuntimeError("simulated loss in the middle of a micro-batch")
+        handle(batch, epoch_id)
+
+    stream = reserves.read_landed_stream(spark, landed, "pool_positions", 1)
+    with pytest.raises(StreamingQueryException):
+        run_micro_batches(stream, crash_once, f"{state}/checkpoint")
+    reserves.run_stream_pool_reserves(spark, landed, state, max_files_per_trigger=1)
+    assert crashed == [2]
+    got = reserves.read_stream_reserves(spark, state).collect()
+    assert_same(got, liquidity.pool_reserves(spark, tiny_dir).collect(), rel=1e-9)
