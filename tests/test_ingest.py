@@ -134,3 +134,27 @@ def test_stored_facts_feed_the_unified_table(spark, tiny_dir, scratch_dir):
     chains = {r.chain for r in unified_rows(store).collect()}
     assert chains == {"hydration", "moonbeam", "bifrost"}
     assert not math.isnan(spark.read.parquet(f"{out}/pool_metrics").agg(F.sum("final_apr")).first()[0])
+
+
+def test_crash_before_commit_then_rerun(spark, tiny_dir, scratch_dir):
+    from yieldlake.operators.quality import ledger_mismatches
+    from yieldlake.sources import sinks
+    from yieldlake.sources.tables import FactStore, read_table
+
+    out = f"{scratch_dir}/store"
+    payloads, registry = read_table(spark, tiny_dir, "payloads"), read_table(spark, tiny_dir, "asset_registry")
+    # First run dies after the facts, before its ledger rows.
+    rows = ingest.asset_yield_rows(payloads, registry)
+    sinks.append_batch(sinks.stamp_batch(rows, "2025-07-01 00:00:00", [F.col("asset_id")]), out, "asset_yields")
+    facts = {"asset_yields": spark.read.parquet(f"{out}/asset_yields")}
+    empty_ledger = spark.createDataFrame([], "feed string, batch_id long, chain string, status string, data_hash string, created_at timestamp")
+    store = FactStore(facts, empty_ledger)
+    assert store.committed("asset_yields").count() == 0  # readers see nothing of the half-written run
+    assert {r.kind for r in ledger_mismatches(facts, empty_ledger).collect()} == {"uncommitted"}
+    # The rerun replaces the facts and commits each batch once.
+    ingest_plans.store_asset_yields(spark, tiny_dir, out, "2025-07-01 00:05:00")
+    stored = spark.read.parquet(f"{out}/asset_yields")
+    ledger = spark.read.parquet(f"{out}/batch_ledger")
+    assert stored.count() == rows.count()
+    assert ledger.count() == stored.select("batch_id").distinct().count()
+    assert ledger_mismatches({"asset_yields": stored}, ledger).count() == 0
