@@ -145,8 +145,12 @@ def position_range_status(positions: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_positions(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct position ids per pool over all history (HyperLogLog++)."""
+def approx_distinct_positions(positions: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct position ids per pool over all history (HyperLogLog++).
+
+    A relative standard error of 0.5% keeps a 5% bound about ten deviations
+    away for every pool, at roughly 50 KB of sketch per pool and task.
+    """
     return positions.groupBy(F.lower("pool_id").alias("pool_id")).agg(
         F.approx_count_distinct("position_id", rsd).cast("double").alias("distinct_positions")
     )
