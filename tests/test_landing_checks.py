@@ -160,3 +160,22 @@ def test_pool_apr_decoders(spark, small_dir):
                 want_farm.append((b, k, brute.number(x.get("apr")) if isinstance(x, dict) else None, brute.text(rewards) if rewards is not None else "{}"))
     assert_same(landing.decode_pool_aprs(spark, small_dir).collect(), want_pool)
     assert_same(landing.decode_farming_aprs(spark, small_dir).collect(), want_farm, json_cols=(3,))
+
+
+def test_feed_freshness_at_an_earlier_moment(spark, small_dir):
+    import datetime as dt
+
+    payloads = brute.load(small_dir, "payloads")
+    as_of = dt.datetime(2025, 6, 10, 12, 0, 0)
+    stamp = as_of.replace(tzinfo=dt.timezone.utc)
+    want = []
+    for feed in ["site", "staking", "farm_apr", "tvl", "volume", "quotes", "pool_apr", "farming_apr", "pools"]:
+        rows = payloads[(payloads.feed == feed) & (payloads.status == 200) & (payloads.landed_at <= stamp)]
+        if rows.empty:
+            want.append((feed, None, None, False))
+            continue
+        last = rows.fetched_at.max().to_pydatetime()
+        age = int((stamp - last).total_seconds())
+        want.append((feed, last, age, age < 3600))
+    got = landing.feed_freshness(spark, small_dir, as_of=as_of, max_age_seconds=3600).collect()
+    assert_same(got, want)
