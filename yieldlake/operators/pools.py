@@ -9,18 +9,18 @@ positions is the removal of redelivered copies, keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlake.functions.numbers import decode_sqrt_price, parse_number, position_amounts
 
 
-def usable_positions(positions: DataFrame) -> DataFrame:
-    """Positions whose liquidity reads as a number above 0, with derived numbers, copies kept.
+def parsed_positions(positions: DataFrame) -> DataFrame:
+    """Positions with derived numbers, copies and inactive rows kept.
 
     Columns: batch_id, position_id, pool_key (lower-case pool id), tick_lower,
-    tick_upper, L (liquidity as a double), cur (decoded square-root price),
-    token0_decimals, token1_decimals.
+    tick_upper, L (liquidity as a double; NULL when it does not read as a
+    number), cur (decoded square-root price), token0_decimals, token1_decimals.
     """
     rows = positions.select(
         "batch_id",
@@ -33,7 +33,17 @@ def usable_positions(positions: DataFrame) -> DataFrame:
         "token0_decimals",
         "token1_decimals",
     )
-    return rows.filter((F.col("L") > 0) & F.col("batch_id").isNotNull() & F.col("pool_key").isNotNull())
+    return rows.filter(F.col("batch_id").isNotNull() & F.col("pool_key").isNotNull())
+
+
+def is_active() -> Column:
+    """A position counts when its liquidity reads as a number above 0."""
+    return F.coalesce(F.col("L") > 0, F.lit(False))
+
+
+def usable_positions(positions: DataFrame) -> DataFrame:
+    """Active positions with derived numbers, copies kept."""
+    return parsed_positions(positions).filter(is_active())
 
 
 def active_positions(positions: DataFrame) -> DataFrame:
@@ -67,15 +77,18 @@ def _position_rank(position_id):
     return F.coalesce(position_id.try_cast("long"), F.lit(2**63 - 1))
 
 
-def reference_prices(rows: DataFrame) -> DataFrame:
-    """Per (batch_id, pool_key): price and decimals of the smallest position id.
+def reference_prices(rows: DataFrame, active: Column | None = None) -> DataFrame:
+    """Per (batch_id, pool_key): price and decimals of the smallest active position id.
 
-    A minimum is unaffected by redelivered copies, so this reads the usable
-    rows directly (a hash aggregate with map-side partials) and does not wait
-    for the copies to be removed; adaptive execution then sees how small it
-    is before the positions are shuffled for the join.
+    A minimum is unaffected by redelivered copies, so this reads the rows
+    directly (a hash aggregate with map-side partials) and does not wait for
+    the copies to be removed; adaptive execution then sees how small it is
+    before the positions are shuffled for the join.  With ``active``, rows
+    where it is false are ignored (``min_by`` skips NULL orderings).
     """
     rank = _position_rank(F.col("position_id"))
+    if active is not None:
+        rank = F.when(active, rank)
     return rows.groupBy("batch_id", "pool_key").agg(
         F.min_by("cur", rank).alias("ref_cur"),
         F.min_by("token0_decimals", rank).alias("dec0"),
@@ -83,25 +96,28 @@ def reference_prices(rows: DataFrame) -> DataFrame:
     )
 
 
-def reserves_of(active: DataFrame, reference: DataFrame | None = None) -> DataFrame:
-    """Sum the reserves of each (batch_id, pool_key) over the given active positions.
+def reserves_of(active: DataFrame, reference: DataFrame | None = None, only: Column | None = None) -> DataFrame:
+    """Sum the reserves of each (batch_id, pool_key) over the given positions.
 
     Every position of a group is valued at the price and decimals of the
-    group's smallest position id.  The reference row is found with ``min_by``
-    on fixed-width values (a hash aggregate with map-side partials), joined
-    back as a one-row-per-pool summary (broadcast when adaptive execution
-    measures it small enough, else a shuffle join with skew splitting), and
-    the sums are again partial aggregates.
+    group's smallest position id.  The reference is a one-row-per-pool
+    summary joined back (broadcast when adaptive execution measures it small
+    enough, else a shuffle join with skew splitting), and the sums are
+    partial aggregates.  With ``only``, rows where it is false are left out
+    of every aggregate and pools without such rows are dropped; this keeps
+    the condition out of any row filter, where the optimizer would evaluate
+    the liquidity parse a second time.
     """
     if reference is None:
-        reference = reference_prices(active)
+        reference = reference_prices(active, only)
     valued = with_amounts(active.join(reference, ["batch_id", "pool_key"]), "ref_cur")
+    keep = only if only is not None else F.lit(True)
     sums = valued.groupBy("batch_id", "pool_key", "dec0", "dec1").agg(
-        F.count("*").alias("positions"),
-        F.sum("amount0").alias("a0"),
-        F.sum("amount1").alias("a1"),
+        F.count(F.when(keep, 1)).alias("positions"),
+        F.sum(F.when(keep, F.col("amount0"))).alias("a0"),
+        F.sum(F.when(keep, F.col("amount1"))).alias("a1"),
     )
-    return sums.select(
+    return sums.filter(F.col("positions") > 0).select(
         "batch_id",
         F.col("pool_key").alias("pool_id"),
         "positions",
@@ -111,8 +127,13 @@ def reserves_of(active: DataFrame, reference: DataFrame | None = None) -> DataFr
 
 
 def pool_reserves(positions: DataFrame) -> DataFrame:
-    """Token reserves of every pool in every batch over all its active positions, in whole tokens."""
-    return reserves_of(active_positions(positions), reference_prices(usable_positions(positions)))
+    """Token reserves of every pool in every batch over all its active positions, in whole tokens.
+
+    Positions are deduplicated with inactive rows kept, and the activity test
+    is applied inside the aggregates, so each row's liquidity is parsed once.
+    """
+    rows = parsed_positions(positions)
+    return reserves_of(rows.distinct(), reference_prices(rows, is_active()), is_active())
 
 
 def capped_pool_reserves(positions: DataFrame, pool_order: DataFrame, max_pools: int = 55, max_positions: int = 1000) -> DataFrame:
