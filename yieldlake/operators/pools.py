@@ -155,15 +155,22 @@ def capped_pool_reserves(positions: DataFrame, pool_order: DataFrame, max_pools:
 
 
 def position_range_status(positions: DataFrame) -> DataFrame:
-    """Per pool and batch, how many active positions lie below, inside or above the price."""
-    rows = with_amounts(active_positions(positions))
+    """Per pool and batch, how many active positions lie below, inside or above the price.
+
+    The activity test sits inside the counts (one liquidity parse per row);
+    groups without an active position are dropped after aggregation.
+    """
+    rows = with_amounts(parsed_positions(positions).distinct())
+    active = is_active()
     below = F.col("cur") <= F.col("lo")
     above = F.col("cur") >= F.col("hi")
-    return rows.groupBy("batch_id", F.col("pool_key").alias("pool_id")).agg(
-        F.count(F.when(below, 1)).alias("below"),
-        F.count(F.when(~below & ~above, 1)).alias("in_range"),
-        F.count(F.when(~below & above, 1)).alias("above"),
+    counts = rows.groupBy("batch_id", F.col("pool_key").alias("pool_id")).agg(
+        F.count(F.when(active & below, 1)).alias("below"),
+        F.count(F.when(active & ~below & ~above, 1)).alias("in_range"),
+        F.count(F.when(active & ~below & above, 1)).alias("above"),
+        F.count(F.when(active, 1)).alias("active"),
     )
+    return counts.filter(F.col("active") > 0).drop("active")
 
 
 def approx_distinct_positions(positions: DataFrame, rsd: float = 0.005) -> DataFrame:
