@@ -124,8 +124,10 @@ def decode_pool_aprs(payloads: DataFrame) -> DataFrame:
     v = F.col("v")
     success = vget(v, "$.isSuccess", "variant")
     ok = (variant_type(success) == "BOOLEAN") & vget(v, "$.isSuccess", "boolean")
-    replies = counting_replies(payloads, "pool_apr").filter(ok).withColumn("result", as_map(v, "$.result"))
-    rows = replies.filter(F.col("result").isNotNull()).select("batch_id", F.explode("result").alias("pool_id", "val"))
+    # explode of NULL yields no rows, so a failed envelope needs no separate filter
+    # (a filter would make the optimizer parse the body once more).
+    replies = counting_replies(payloads, "pool_apr")
+    rows = replies.select("batch_id", F.explode(F.when(ok, as_map(v, "$.result"))).alias("pool_id", "val"))
     return rows.select("batch_id", "pool_id", number_of(F.col("val")).alias("apr"))
 
 
@@ -134,8 +136,8 @@ def decode_farming_aprs(payloads: DataFrame) -> DataFrame:
     v = F.col("v")
     code = vget(v, "$.code", "variant")
     ok = _is_number_type(code) & (vget(v, "$.code", "double") == 200)
-    replies = counting_replies(payloads, "farming_apr").filter(ok).withColumn("pools", as_map(v, "$.result.pools"))
-    rows = replies.filter(F.col("pools").isNotNull()).select("batch_id", F.explode("pools").alias("pool_id", "val"))
+    replies = counting_replies(payloads, "farming_apr")
+    rows = replies.select("batch_id", F.explode(F.when(ok, as_map(v, "$.result.pools"))).alias("pool_id", "val"))
     rewards = vget(F.col("val"), "$.tokenRewards", "variant")
     return rows.select(
         "batch_id", "pool_id",
@@ -169,10 +171,8 @@ def pool_items(payloads: DataFrame) -> DataFrame:
 
     Columns: batch_id, item_no, pool_id and the token, amount and bucket fields.
     """
-    replies = counting_replies(payloads, "pools").withColumn("list", as_array(F.col("v"), "$.data.pools"))
-    items = replies.filter(F.col("list").isNotNull()).select(
-        "batch_id", F.posexplode("list").alias("item_no", "item")
-    )
+    replies = counting_replies(payloads, "pools")
+    items = replies.select("batch_id", F.posexplode(as_array(F.col("v"), "$.data.pools")).alias("item_no", "item"))
     item = F.col("item")
     hours = as_array(item, "$.poolHourData")
     fields = [
@@ -261,7 +261,7 @@ def decode_farm_aprs_with_kind(payloads: DataFrame, last_usable: bool = True) ->
     if last_usable:
         replies = counting_replies(payloads, "farm_apr", usable=is_object)
     else:
-        replies = counting_replies(payloads, "farm_apr").filter(is_object(F.col("v")))
+        replies = counting_replies(payloads, "farm_apr")
     rows = replies.select("batch_id", F.explode(as_map(F.col("v"))).alias("asset_id", "val"))
     val = F.col("val")
     obj = is_object(val)
@@ -320,9 +320,7 @@ def quote_replies(payloads: DataFrame, arrays_only: bool = False) -> DataFrame:
 
 def quote_items(replies: DataFrame) -> DataFrame:
     """Every item of the array replies: batch_id, item_no, item."""
-    return replies.filter(F.col("items").isNotNull()).select(
-        "batch_id", F.posexplode("items").alias("item_no", "item")
-    )
+    return replies.select("batch_id", F.posexplode("items").alias("item_no", "item"))
 
 
 def decode_price_quotes(payloads: DataFrame) -> DataFrame:

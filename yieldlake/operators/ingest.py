@@ -221,7 +221,7 @@ def site_rows(payloads: DataFrame) -> DataFrame:
     Known metric keys become typed columns; non-finite values and their
     textual tokens become NULL; unknown keys are kept as JSON in ``extras``.
     """
-    site = counting_replies(payloads, "site").filter(is_object(F.col("v")))
+    site = counting_replies(payloads, "site")
     names = site.select("batch_id", F.posexplode(as_map(F.col("v"))).alias("row_seq", "Asset", "val"))
     val = F.col("val")
     obj = is_object(val)
