@@ -49,12 +49,14 @@ def usable_positions(positions: DataFrame) -> DataFrame:
 def active_positions(positions: DataFrame) -> DataFrame:
     """Distinct positions whose liquidity reads as a number above 0.
 
-    The numbers are derived before removing redelivered copies, so the one
-    shuffle of positions carries doubles instead of long integer texts;
-    ``distinct`` over these columns is a hash aggregate keyed on the whole
-    position, which spreads a hot pool over all tasks.
+    Copies are removed by a hash aggregate keyed on the whole position (which
+    spreads a hot pool over all tasks).  The liquidity is carried as an
+    aggregate (copies hold the same value), so the activity filter stays above
+    the aggregate and each row's liquidity text is parsed once.
     """
-    return usable_positions(positions).distinct()
+    rows = parsed_positions(positions)
+    keys = [c for c in rows.columns if c != "L"]
+    return rows.groupBy(*keys).agg(F.max("L").alias("L")).filter(is_active())
 
 
 def with_amounts(active: DataFrame, cur_col: str = "cur") -> DataFrame:
