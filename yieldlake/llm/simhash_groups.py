@@ -110,6 +110,16 @@ def simhash_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The document of each group whose key is the smallest, as it is.
+
+    Of rows that repeat a key one stays, and rows without a key all stay, as no group names them.
+    """
+    named = simhash_groups(docs, text, key).select(F.col("component_id").alias("kept_key")).distinct()
+    kept = docs.join(named, F.col(key) == F.col("kept_key"), "left_semi").dropDuplicates([key])
+    return kept.union(docs.where(F.col(key).isNull()))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash_groups(read_table(spark, tables_dir, "documents"))
