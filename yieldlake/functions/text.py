@@ -10,20 +10,33 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 STRICT_JSON = {"ignoreNullFields": "false"}
 
 
+#: Ends the list that a body is read in; a body cannot close that list and open another value.
+_END = "#end of body#"
+
+
 def parse_body(body: Column) -> Column:
-    """Parse a reply body into a VARIANT, NULL when it is not JSON.
-
-    Bare NaN, Infinity and -Infinity are accepted as numbers (they become
-    DOUBLE values, unlike the quoted texts, which stay strings).  A repeated
-    object key keeps its last value when the session allows duplicate keys
-    (see ``yieldlake.session.prepare``).  The JSON reader stops after the
-    first complete value, so a body that opens an object or list must also
-    close it as its last character; trailing text makes it unparseable.
+    """Parse a reply body into a VARIANT, NULL when it is not exactly one JSON value.
+
+    White space around the value is fine.  Bare NaN, Infinity and -Infinity
+    are accepted as numbers (they become DOUBLE values, unlike the quoted
+    texts, which stay strings).  A repeated object key keeps its last value
+    when the session allows duplicate keys (see ``yieldlake.session.prepare``).
+
+    The JSON reader stops after the first complete value, so the body is read
+    as the first item of a list that a marker ends: text after the value
+    breaks the list or adds items to it.
     """
-    text = F.trim(body)
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    closed = ((first != "{") | (last == "}")) & ((first != "[") | (last == "]"))
-    return F.when(closed, F.from_json(body, "variant"))
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')), "variant")
+    # A lambda binds the items, so the body is parsed once however often they are used.
+    whole = F.filter(
+        F.array(as_array(wrapped)), lambda items: (F.size(items) == 2) & (vtext(F.get(items, 1)) == _END)
+    )
+    return F.get(F.transform(whole, lambda items: F.get(items, 0)), 0)
+
+
+def is_blank(body: Column) -> Column:
+    """True for text of white space only."""
+    return body.rlike(r"^\s*$")
 
 
 def variant_type(v: Column) -> Column:

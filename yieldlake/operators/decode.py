@@ -19,6 +19,7 @@ from yieldlake.functions.text import (
     is_json_null,
     is_nonfinite_number,
     is_object,
+    parse_body,
     variant_type,
     vget,
     vtext,
@@ -290,8 +291,7 @@ def farm_apr_quarantine(payloads: DataFrame) -> DataFrame:
 
 def _keyed_first_or_last(payloads: DataFrame, feed: str, member: str, index: int, out: str) -> DataFrame:
     chosen = current_replies(payloads.filter(F.col("feed") == feed))
-    v = F.from_json(F.col("body"), "variant")
-    items = F.when(F.col("status") == 200, as_array(v))
+    items = F.when(F.col("status") == 200, as_array(parse_body(F.col("body"))))
     value = number_of(F.try_element_at(items, F.lit(index)), f"$.{member}")
     return chosen.select("batch_id", F.col("key").alias("asset_id"), F.coalesce(value, F.lit(0.0)).alias(out))
 

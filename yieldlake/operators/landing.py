@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlake.functions.text import is_array, is_object, parse_body
+from yieldlake.functions.text import is_array, is_blank, is_object, parse_body
 from yieldlake.schemas import LANDING_FEEDS
 
 REPLY_KEYS = ["feed", "key", "batch_id"]
@@ -66,7 +66,7 @@ def body_kind(body: Column) -> Column:
     """'object', 'array', 'scalar', 'empty' (NULL or white space) or 'bad'."""
     v = parse_body(body)
     return (
-        F.when(body.isNull() | (F.trim(body) == ""), F.lit("empty"))
+        F.when(body.isNull() | is_blank(body), F.lit("empty"))
         .when(v.isNull(), F.lit("bad"))
         .when(is_object(v), F.lit("object"))
         .when(is_array(v), F.lit("array"))

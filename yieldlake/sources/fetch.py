@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame
 from yieldlake.schemas import LANDING_SCHEMA
 
 Transport = Callable[[dict, float], tuple[int, "str | None"]]
-RETRYABLE = {429, 500, 502, 503, 504}
+#: Recorded for a call that raised: a timeout or a connection error.
+NO_REPLY = 599
+RETRYABLE = {429, 500, 502, 503, 504, NO_REPLY}
 
 
 class HttpTransport:
@@ -47,13 +49,13 @@ class HttpTransport:
 
 def call_with_backoff(transport: Transport, request: dict, timeout: float, retries: int, backoff: float, sleep=time.sleep):
     """The reply of the last attempt: (status, body, fetched_at)."""
-    status, body, fetched = 599, None, None
+    status, body, fetched = NO_REPLY, None, None
     for attempt in range(retries + 1):
         fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         try:
             status, body = transport(request, timeout)
         except Exception as err:  # a timeout or connection error is recorded, not raised
-            status, body = 599, f"{type(err).__name__}: {err}"
+            status, body = NO_REPLY, f"{type(err).__name__}: {err}"
         if status not in RETRYABLE or attempt == retries:
             break
         sleep(backoff * (2**attempt))
