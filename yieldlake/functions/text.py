@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,3 +91,16 @@ def iso_timestamp(ts: Column) -> Column:
 def strict_json(col: Column) -> Column:
     """Serialize a struct or array keeping NULL fields (the default drops them)."""
     return F.to_json(col, STRICT_JSON)
+
+
+def utc_timestamp(value: Column | dt.datetime | str) -> Column:
+    """A moment as a timestamp column: datetimes and texts without a zone are UTC.
+
+    A datetime goes through text, because Spark reads a plain one in the zone
+    of the machine that runs the driver.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        value = (value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)).isoformat()
+    return F.lit(value).cast("timestamp")

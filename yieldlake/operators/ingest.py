@@ -26,6 +26,12 @@ from yieldlake.sources.registry import registry_by_id
 UNKNOWN_ASSET = "N/A"
 
 
+def _changes(valid: DataFrame, committed: DataFrame | None) -> DataFrame:
+    """(batch_id, changed) of valid batches among each other and those committed earlier."""
+    hashes = valid.select("batch_id", "data_hash")
+    return flag_changes(hashes if committed is None else hashes.unionByName(committed.select("batch_id", "data_hash")))
+
+
 # --- hydration: farmed-asset yields ----------------------------------------
 
 def asset_yield_rows(payloads: DataFrame, registry: DataFrame, fee_rate: float = 0.0025) -> DataFrame:
@@ -60,13 +66,16 @@ def asset_yield_rows(payloads: DataFrame, registry: DataFrame, fee_rate: float =
 
 # --- hydration_price: validated prices --------------------------------------
 
-def price_batches(payloads: DataFrame, registry: DataFrame, max_id: int = 30) -> tuple[DataFrame, DataFrame]:
+def price_batches(
+    payloads: DataFrame, registry: DataFrame, max_id: int = 30, committed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Judge every landed price batch and build its rows.
 
     Returns ``(outcomes, rows)``.  outcomes: batch_id, outcome ('failed',
     'rejected', 'empty', 'unchanged', 'stored'), kept_rows, bad_rows,
     data_hash.  rows: batch_id, asset_id, symbol, price_usdt, line_no,
-    price_ok, for every kept row of every batch.
+    price_ok, for every kept row of every batch.  ``committed`` (batch_id,
+    data_hash) names batches stored earlier, to compare the new ones with.
     """
     batches = payloads.filter(F.col("feed") == "quotes").select("batch_id").distinct()
     chosen = decode.quote_replies(payloads)
@@ -105,7 +114,7 @@ def price_batches(payloads: DataFrame, registry: DataFrame, max_id: int = 30) ->
         .otherwise(F.lit("valid"))
     )
     judged = judged.withColumn("base", base)
-    valid = flag_changes(judged.filter(F.col("base") == "valid").select("batch_id", "data_hash"))
+    valid = _changes(judged.filter(F.col("base") == "valid"), committed)
     outcomes = judged.join(valid.select("batch_id", "changed"), "batch_id", "left").select(
         "batch_id",
         (F.col("base") == "valid").alias("valid"),
@@ -169,11 +178,12 @@ def pool_order(payloads: DataFrame) -> DataFrame:
 
 # --- bifrost: site and staking ------------------------------------------------
 
-def staking_batches(payloads: DataFrame) -> DataFrame:
+def staking_batches(payloads: DataFrame, committed: DataFrame | None = None) -> DataFrame:
     """Judge every landed bifrost batch.
 
     Columns: batch_id, outcome ('failed', 'unchanged', 'stored'), site_rows,
-    staking_rows, data_hash.
+    staking_rows, data_hash.  ``committed`` (batch_id, data_hash) names
+    batches stored earlier, to compare the new ones with.
     """
     batches = payloads.filter(F.col("feed").isin("site", "staking")).select("batch_id").distinct()
     replies = counting_replies(payloads, ["site", "staking"])
@@ -194,7 +204,7 @@ def staking_batches(payloads: DataFrame) -> DataFrame:
     judged = judged.withColumn("ok", F.coalesce(ok, F.lit(False))).withColumn(
         "data_hash", F.when(F.col("ok"), digest(F.col("site_canon"), F.col("staking_canon")))
     )
-    valid = flag_changes(judged.filter("ok").select("batch_id", "data_hash"))
+    valid = _changes(judged.filter("ok"), committed)
     out = judged.join(valid.select("batch_id", "changed"), "batch_id", "left")
     return out.select(
         "batch_id",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldlake.operators.fingerprint import flag_changes
 from yieldlake.schemas import FACT_FEED
 
 
@@ -19,14 +20,9 @@ def last_fingerprint(ledger: DataFrame) -> DataFrame:
 
 
 def unchanged_batches(ledger: DataFrame) -> DataFrame:
-    """Flag ledger batches whose hash equals the previous batch's of the same feed.
-
-    The ledger has one row per stored batch, so a feed's series is small.
-    """
+    """Flag ledger batches whose hash equals the previous batch's of the same feed."""
     rows = ledger.dropDuplicates(["feed", "batch_id"]).select("feed", "batch_id", "data_hash")
-    prev = F.lag("data_hash").over(Window.partitionBy("feed").orderBy("batch_id"))
-    redundant = F.col("data_hash").isNotNull() & prev.isNotNull() & (F.col("data_hash") == prev)
-    return rows.select("feed", "batch_id", F.coalesce(redundant, F.lit(False)).alias("redundant"))
+    return flag_changes(rows, "feed").select("feed", "batch_id", (~F.col("changed")).alias("redundant"))
 
 
 def ledger_mismatches(facts: dict[str, DataFrame], ledger: DataFrame) -> DataFrame:

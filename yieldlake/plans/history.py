@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from yieldlake.operators import history, quality, quotes
+from yieldlake.operators import history, quality, quotes, returns
 from yieldlake.schemas import FACT_TABLES, TABLE_DDL
 from yieldlake.session import prepare
 from yieldlake.sources import registry
 from yieldlake.sources.conform import conform
-from yieldlake.sources.tables import FactStore, read_table, table_path
+from yieldlake.sources.tables import FactStore, read_ledger, read_table, table_path
 
 
 def unified_yield_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,19 +69,19 @@ def registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ledger feed, the hash of its highest batch: the seed for change detection."""
-    return quality.last_fingerprint(read_table(prepare(spark), tables_dir, "batch_ledger"))
+    return quality.last_fingerprint(read_ledger(prepare(spark), tables_dir))
 
 
 def unchanged_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger batches whose hash equals the previous batch's: redundant writes in history."""
-    return quality.unchanged_batches(read_table(prepare(spark), tables_dir, "batch_ledger"))
+    return quality.unchanged_batches(read_ledger(prepare(spark), tables_dir))
 
 
 def ledger_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches whose fact rows and ledger rows disagree (uncommitted facts, empty commits)."""
     prepare(spark)
     facts = {name: read_table(spark, tables_dir, name) for name in FACT_TABLES}
-    return quality.ledger_mismatches(facts, read_table(spark, tables_dir, "batch_ledger"))
+    return quality.ledger_mismatches(facts, read_ledger(spark, tables_dir))
 
 
 def repeated_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +95,9 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     rows = spark.read.parquet(table_path(tables_dir, "pool_metrics"))
     return conform(rows, T.StructType.fromDDL(TABLE_DDL["pool_metrics"]))
+
+
+def deposit_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What 100 USD in each farmed asset became, from price change and accrued yield."""
+    store = FactStore.load(spark, tables_dir, tables=["asset_yields", "asset_prices"])
+    return returns.deposit_growth(store.committed("asset_yields"), store.committed("asset_prices"))

@@ -2,8 +2,9 @@
 
 The query functions return what each job decides, lazily; the ``store_*``
 functions write the fact rows of the stored batches and then their ledger
-rows, so a reader never sees a batch before it is whole.  Replaying a run
-rewrites the same partitions and adds nothing.
+rows, so a reader never sees a batch before it is whole.  A run takes only
+the batches that the ledger does not commit yet: earlier ones keep their rows
+and their time, and the work follows what is new.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.operators import decode, ingest, pools
+from yieldlake.functions.text import utc_timestamp
+from yieldlake.operators import decode, ingest, pages, pools
 from yieldlake.operators.fingerprint import canonical_body, digest
 from yieldlake.operators.landing import counting_replies
 from yieldlake.session import prepare
@@ -98,12 +100,36 @@ def batch_fingerprints(payloads: DataFrame) -> DataFrame:
     return joined.select("collector", "batch_id", data_hash.alias("data_hash"))
 
 
+def ingest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position rows of every pool whose pages have all been fetched."""
+    return pages.position_rows(*_read(spark, tables_dir, "paged_payloads"))
+
+
+#: Stands for the address of the service that forwards requests and adds credentials.
+GATEWAY = "https://gateway.example"
+
+
+def collector_requests(spark: SparkSession, tables_dir: str, gateway: str = GATEWAY) -> DataFrame:
+    """Every request that collector runs still have to send, with its URL and body."""
+    return pages.with_call(pages.pending_requests(*_read(spark, tables_dir, "payloads", "paged_payloads")), gateway)
+
+
 # --- writers -------------------------------------------------------------------
 
+def _new_batches(spark: SparkSession, tables_dir: str, out_root: str, feed: str, *names: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Committed (batch_id, data_hash) of a feed, and the named inputs: the landed ones without these batches."""
+    committed = sinks.committed_hashes(prepare(spark), out_root, feed)
+    inputs = [
+        table if name == "asset_registry" else table.join(committed.select("batch_id"), "batch_id", "left_anti").select(table.columns)
+        for name, table in zip(names, _read(spark, tables_dir, *names))
+    ]
+    return committed, inputs
+
+
 def store_staking(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
     """Write site_metrics and staking_assets rows of stored bifrost batches, then their ledger rows."""
-    (payloads,) = _read(spark, tables_dir, "payloads")
-    outcomes = ingest.staking_batches(payloads)
+    committed, (payloads,) = _new_batches(spark, tables_dir, out_root, "bifrost", "payloads")
+    outcomes = ingest.staking_batches(payloads, committed)
     stored = outcomes.filter(F.col("outcome") == "stored")
     keep = stored.select("batch_id")
     site = ingest.site_rows(payloads).join(keep, "batch_id", "left_semi")
@@ -116,8 +142,8 @@ def store_staking(spark: SparkSession, tables_dir: str, out_root: str, created_a
 
 def store_asset_yields(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
     """Write asset_yields rows and one ledger row per batch with rows; quarantine unusable APRs."""
-    payloads, registry = _read(spark, tables_dir, "payloads", "asset_registry")
-    rows = ingest.asset_yield_rows(payloads, registry).withColumn("timestamp", F.lit(created_at).cast("timestamp"))
+    _, (payloads, registry) = _new_batches(spark, tables_dir, out_root, "hydration", "payloads", "asset_registry")
+    rows = ingest.asset_yield_rows(payloads, registry).withColumn("timestamp", utc_timestamp(created_at))
     quarantine = decode.farm_apr_quarantine(payloads)
     quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
         f"{out_root}/quarantine_farm_apr"
@@ -129,8 +155,8 @@ def store_asset_yields(spark: SparkSession, tables_dir: str, out_root: str, crea
 
 def store_prices(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
     """Write stored price batches and their ledger rows; quarantine every row of rejected batches."""
-    payloads, registry = _read(spark, tables_dir, "payloads", "asset_registry")
-    outcomes, rows = ingest.price_batches(payloads, registry)
+    committed, (payloads, registry) = _new_batches(spark, tables_dir, out_root, "hydration_price", "payloads", "asset_registry")
+    outcomes, rows = ingest.price_batches(payloads, registry, committed=committed)
     rejected = rows.join(outcomes.filter(F.col("outcome") == "rejected"), "batch_id", "left_semi").select(
         "batch_id", "asset_id", "symbol", "price_usdt",
         F.when(F.col("no_price_key"), F.lit("missing_key"))
@@ -151,8 +177,21 @@ def store_prices(spark: SparkSession, tables_dir: str, out_root: str, created_at
 
 def store_pools(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
     """Write pool_metrics rows and one ledger row per moonbeam batch with rows."""
-    payloads, positions = _read(spark, tables_dir, "payloads", "pool_positions")
-    rows = ingest.pool_rows(payloads, positions).withColumn("timestamp", F.lit(created_at).cast("timestamp"))
+    _, (payloads, positions) = _new_batches(spark, tables_dir, out_root, "moonbeam", "payloads", "pool_positions")
+    rows = ingest.pool_rows(payloads, positions).withColumn("timestamp", utc_timestamp(created_at))
     sinks.append_batch(sinks.stamp_batch(rows, created_at, [F.col("pool_id")]), out_root, "pool_metrics")
     sinks.commit_batch(rows.select("batch_id").distinct(), out_root, "moonbeam", "moonbeam", created_at)
     return rows
+
+
+def store_positions(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Write the positions of complete pools to pool_positions; set incomplete pools aside.
+
+    A run's positions are one partition, rewritten as a whole from all its
+    landed pages, so a rerun adds nothing and a late page completes its pool.
+    """
+    (replies,) = _read(spark, tables_dir, "paged_payloads")
+    rows, incomplete = pages.position_rows(replies), pages.incomplete_pools(replies)
+    sinks.replace_batches(incomplete, out_root, "incomplete_pools")
+    sinks.replace_batches(rows, out_root, "pool_positions")
+    return incomplete

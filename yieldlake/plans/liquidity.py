@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlake.operators import pools
+from yieldlake.operators import pools, returns
 from yieldlake.session import prepare
 from yieldlake.sources.tables import read_table
 
@@ -36,3 +36,19 @@ def approx_distinct_positions(spark: SparkSession, tables_dir: str) -> DataFrame
 def pool_reserve_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One closing reserve per pool and day, from the day's last batch that saw the pool."""
     return pools.pool_reserve_daily(pool_reserves(spark, tables_dir))
+
+
+def impermanent_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the providers of each pool lost to price moves, against holding their tokens."""
+    return returns.impermanent_loss(_positions(spark, tables_dir))
+
+
+def liquidity_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens added to and withdrawn from every pool between one run and the next."""
+    return returns.liquidity_flows(_positions(spark, tables_dir))
+
+
+def pool_fee_apr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fee APR of every stored pool row from its 24-hour fees and its reserves in USD."""
+    metrics, prices = (read_table(prepare(spark), tables_dir, name) for name in ("pool_metrics", "token_prices"))
+    return returns.pool_fee_apr(metrics, prices)

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from yieldlake.functions.cleaning import json_safe
-from yieldlake.functions.text import iso_timestamp, strict_json
+from yieldlake.functions.text import iso_timestamp, strict_json, utc_timestamp
 from yieldlake.operators import latest
 from yieldlake.schemas import SNAPSHOT_FEEDS
 from yieldlake.sources.tables import FactStore
@@ -87,7 +87,7 @@ def append_snapshot(snapshot: DataFrame, snapshots_path: str, created_at=None) -
     """
     spark = snapshot.sparkSession
     created = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    new = snapshot.select("payload", F.sha2("payload", 256).alias("data_hash"), F.lit(created).cast("timestamp").alias("created_at"))
+    new = snapshot.select("payload", F.sha2("payload", 256).alias("data_hash"), utc_timestamp(created).alias("created_at"))
     try:
         stored = spark.read.parquet(snapshots_path)
     except AnalysisException:

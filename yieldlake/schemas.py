@@ -120,5 +120,9 @@ TABLE_DDL = {
         "tx_count BIGINT, amount_token0 DOUBLE, amount_token1 DOUBLE, pools_apr DOUBLE, farming_apr DOUBLE",
         "final_apr DOUBLE, token_rewards STRING, timestamp TIMESTAMP, batch_date DATE",
     ),
+    "paged_payloads": (
+        "feed STRING, key STRING, page INT, batch_id BIGINT, fetched_at TIMESTAMP, landed_at TIMESTAMP, status INT, body STRING"
+    ),
+    "token_prices": "batch_id BIGINT, row_seq INT, token_id STRING, price_usd DOUBLE",
     "batch_ledger": "feed STRING, batch_id BIGINT, chain STRING, status STRING, data_hash STRING, created_at TIMESTAMP",
 }

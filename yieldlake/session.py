@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,15 +21,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, streaming state and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder under the session's warehouse directory is
-    used: like the warehouse, it lives on the cluster's shared storage.
+    It is the one that ``spark.checkpoint.dir`` names.  Where that is unset, a
+    session on a single machine gets a temporary folder; on a cluster this
+    raises, since no other folder is known to be shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_yieldlake_checkpoints"
+        if not re.fullmatch(r"local(\[.*\])?", context.master or ""):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="yieldlake-checkpoints-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -9,13 +9,14 @@ batches the ledger commits, never half a batch.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yieldlake.functions.numbers import finite_or_null
+from yieldlake.functions.text import utc_timestamp
+from yieldlake.sources.tables import read_ledger, table_path
 
 
 def null_non_finite_doubles(df: DataFrame) -> DataFrame:
@@ -43,8 +44,7 @@ def stamp_batch(rows: DataFrame, created_at, row_seq: Column | None = None) -> D
     if "row_seq" not in out.columns:
         order = Window.partitionBy("batch_id").orderBy(*(row_seq if row_seq is not None else [F.monotonically_increasing_id()]))
         out = out.withColumn("row_seq", (F.row_number().over(order) - 1).cast("int"))
-    created = created_at if isinstance(created_at, Column) else F.lit(created_at).cast("timestamp")
-    return out.withColumn("created_at", created).withColumn("batch_date", F.to_date(F.timestamp_seconds("batch_id")))
+    return out.withColumn("created_at", utc_timestamp(created_at)).withColumn("batch_date", F.to_date(F.timestamp_seconds("batch_id")))
 
 
 def append_batch(rows: DataFrame, table_root: str, name: str) -> None:
@@ -52,26 +52,48 @@ def append_batch(rows: DataFrame, table_root: str, name: str) -> None:
 
     NaN and infinities are stored as NULL.  No rows means no write.
     """
-    _overwrite_partitions(null_non_finite_doubles(rows), f"{table_root}/{name}", ["batch_date", "batch_id"])
+    _overwrite_partitions(null_non_finite_doubles(rows), table_path(table_root, name), ["batch_date", "batch_id"])
+
+
+def replace_batches(rows: DataFrame, table_root: str, name: str) -> None:
+    """Write a table that has no ledger, replacing the batches present in ``rows`` and no others."""
+    _overwrite_partitions(rows, table_path(table_root, name), ["batch_id"])
+
+
+def committed_hashes(spark: SparkSession, table_root: str, feed: str) -> DataFrame:
+    """(batch_id, data_hash) of a feed's batches that the ledger commits; none before the first write."""
+    try:
+        ledger = read_ledger(spark, table_root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "batch_id long, data_hash string")
+    return ledger.filter(F.col("feed") == feed).select("batch_id", "data_hash")
 
 
 def commit_batch(batches: DataFrame, table_root: str, feed: str, chain: str, created_at) -> None:
     """Write one ledger row per batch (status 'F', content hash or NULL), after the facts."""
-    created = created_at if isinstance(created_at, Column) else F.lit(created_at).cast("timestamp")
     data_hash = F.col("data_hash") if "data_hash" in batches.columns else F.lit(None).cast("string")
-    ledger = batches.select(
+    write_ledger(batches.select(
         F.lit(feed).alias("feed"), "batch_id", F.lit(chain).alias("chain"), F.lit("F").alias("status"),
-        data_hash.alias("data_hash"), created.alias("created_at"),
-    )
-    _overwrite_partitions(ledger, f"{table_root}/batch_ledger", ["feed", "batch_id"])
+        data_hash.alias("data_hash"), utc_timestamp(created_at).alias("created_at"),
+    ), table_root)
+
+
+def write_ledger(rows: DataFrame, table_root: str) -> None:
+    """Write ledger rows; a row replaces the one of its feed and batch, and no other."""
+    _overwrite_partitions(rows, table_path(table_root, "batch_ledger"), ["feed", "batch_id"])
 
 
-def append_unified(unified: DataFrame, table_root: str, inserted_at) -> None:
-    """Append a run of the unified table, keyed by its ``inserted_at``; a replay adds nothing."""
-    moment = inserted_at if isinstance(inserted_at, dt.datetime) else dt.datetime.fromisoformat(str(inserted_at))
-    key = moment.strftime("%Y%m%dT%H%M%S")
-    rows = unified.withColumn("inserted_at", F.lit(moment).cast("timestamp")).withColumn("run", F.lit(key))
-    _overwrite_partitions(rows, f"{table_root}/unified_yields", ["run"])
+def append_unified(unified: DataFrame, table_root: str, inserted_at, run: str | None = None) -> None:
+    """Append a run of the unified table; a replay of the same run adds nothing.
+
+    A run is known by ``run``, or else by its time ``inserted_at``.
+    """
+    moment = utc_timestamp(inserted_at)
+    key = F.lit(run) if run else F.date_format(moment, "yyyyMMdd'T'HHmmss")
+    rows = unified.withColumn("inserted_at", moment).withColumn("run", key)
+    _overwrite_partitions(rows, table_path(table_root, "unified_yields"), ["run"])
 
 
 def append_landing(replies: DataFrame, landing_root: str) -> None:

@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlake.functions.text import utc_timestamp
 from yieldlake.schemas import FACT_FEED, FACT_TABLES, TABLE_DDL
 from yieldlake.session import prepare
 
 
+#: Ledger status of a batch that was committed and no longer holds.
+WITHDRAWN = "W"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -31,8 +36,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def _ts(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
+def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows of the batches that are committed; withdrawn ones are left out."""
+    return read_table(spark, tables_dir, "batch_ledger").filter(F.col("status") != WITHDRAWN)
 
 
 @dataclass
@@ -53,18 +59,18 @@ class FactStore:
         prepare(spark)
         names = tables or FACT_TABLES
         facts = {name: read_table(spark, tables_dir, name) for name in names}
-        return cls(facts, read_table(spark, tables_dir, "batch_ledger"), as_of)
+        return cls(facts, read_ledger(spark, tables_dir), as_of)
 
     def ledger_rows(self) -> DataFrame:
         ledger = self.ledger
         if self.as_of is not None:
-            ledger = ledger.filter(F.col("created_at") <= _ts(self.as_of))
+            ledger = ledger.filter(F.col("created_at") <= utc_timestamp(self.as_of))
         return ledger
 
     def raw(self, name: str) -> DataFrame:
         facts = self.facts[name]
         if self.as_of is not None:
-            facts = facts.filter(F.col("created_at") <= _ts(self.as_of))
+            facts = facts.filter(F.col("created_at") <= utc_timestamp(self.as_of))
         return facts
 
     def committed_batches(self, feed: str) -> DataFrame:
