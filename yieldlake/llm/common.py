@@ -45,10 +45,15 @@ def packed(df: DataFrame, **working: Column) -> DataFrame:
 
 
 def unpacked(df: DataFrame, source: DataFrame, results: list[str]) -> DataFrame:
-    """The columns of ``source`` again, plus ``results``; a result replaces a column of its name."""
+    """The columns of ``source`` again, plus ``results``; a result replaces a column of its name.
+
+    The results pass through a one-element ``explode``. Without it, a filter on a result would be
+    moved below the steps that compute it, and the optimizer would repeat all their work in it.
+    """
     taken = {name.lower() for name in results}
     own = [F.col("row")[name].alias(name) for name in source.columns if name.lower() not in taken]
-    return df.select(*own, *results)
+    fixed = df.select("row", F.explode(F.array(F.struct(*results))).alias("result"))
+    return fixed.select(*own, *[F.col("result")[name].alias(name) for name in results])
 
 
 def fits_broadcast(df: DataFrame, rows: int) -> Callable[[DataFrame], DataFrame]:

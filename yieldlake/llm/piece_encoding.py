@@ -3,8 +3,9 @@
 The pieces that fit a word form a lattice. A forward Viterbi pass finds the best score up to each
 position; these scores are exact heuristics for an A* search backwards from the end, which yields
 the best segmentations in order. No piece of a SentencePiece vocabulary has a space after another
-character, so words are searched one at a time, remembered, and combined into the best
-segmentations of the whole text.
+character, so words are looked at one at a time. The forward pass also gives the distance of each
+word's second best, and only the words where it is least can differ in the next best segmentations
+of a text: the backward search runs for those alone.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from heapq import heappop, heappush, nsmallest
 from itertools import chain, product
 from math import inf, log
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from yieldlake.llm.common import packed, read_table, unpacked
 
 #: Segmentations returned per text, and words that a worker remembers.
-BEST, REMEMBERED = 3, 300_000
+BEST, REMEMBERED = 3, 400_000
 #: What a character outside the vocabulary scores; it becomes its UTF-8 bytes.
 UNKNOWN = -40.0
 
@@ -55,11 +55,64 @@ class Vocabulary:
         texts = {i: pieces.id_to_piece(i).replace(SPACE, " ") for i in plain}
         self.pieces = {texts[i]: (i, -log(rank) - total) for rank, i in enumerate(plain, 1)}
         self.longest = max(map(len, self.pieces))
+        #: The pieces by their characters: each node is [score of the piece that ends here, nodes below].
+        self.tree: list = [None, {}]
+        for piece, (_, score) in self.pieces.items():
+            node = self.tree
+            for character in piece:
+                node = node[1].setdefault(character, [None, {}])
+            node[0] = score
         self.bytes_of = {i: t.encode() for i, t in texts.items()} | {i: bytes([b]) for b, i in self.byte_ids.items()}
 
     @cached_property
-    def remembered(self) -> dict[str, list[Path]]:
-        return {}
+    def remembered(self) -> list[dict[str, tuple[float, tuple[int, ...], float]]]:
+        """Paths of words seen lately, and those of words seen before them."""
+        return [{}, {}]
+
+    def path(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """``best_path``, looked up where possible; words that keep occurring stay remembered."""
+        recent, earlier = self.remembered
+        found = recent.get(word)
+        if found is None:
+            found = recent[word] = earlier.get(word) or self.best_path(word)
+            if len(recent) > REMEMBERED // 2:
+                self.remembered[:] = {}, recent
+        return found
+
+    def unknown(self, character: str) -> tuple[int, ...]:
+        return tuple(self.byte_ids[b] for b in character.encode())
+
+    def best_path(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """Score and ids of the best segmentation, and how much worse the second best is."""
+        size, root = len(word), self.tree[1]
+        best, second, back = [0.0] + [-inf] * size, [-inf] * (size + 1), [0] * (size + 1)
+        for start in range(size):
+            here, end, node = best[start], start, self.tree
+            for character in word[start:start + self.longest]:
+                node = node[1].get(character)
+                if node is None:
+                    break
+                end += 1
+                score = node[0]
+                if score is not None:
+                    total = here + score
+                    if total > best[end]:
+                        second[end] = max(best[end], second[start] + score)
+                        best[end], back[end] = total, start
+                    elif total > second[end]:
+                        second[end] = total
+            if root.get(word[start], self.tree)[0] is None:
+                end, total = start + 1, here + UNKNOWN
+                second[end] = max(min(total, best[end]), second[end], second[start] + UNKNOWN)
+                if total > best[end]:
+                    best[end], back[end] = total, start
+        parts, end = [], size
+        while end:
+            start = back[end]
+            piece = self.pieces.get(word[start:end])
+            parts.append((piece[0],) if piece else self.unknown(word[start]))
+            end = start
+        return best[size], tuple(chain.from_iterable(reversed(parts))), best[size] - second[size]
 
     def lattice(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """Per end position, the (start, score, ids) of the pieces that end there."""
@@ -70,7 +123,7 @@ class Vocabulary:
                 if piece := self.pieces.get(word[start:end]):
                     own.append((start, piece[1], (piece[0],)))
             if not own or own[-1][0] != end - 1:
-                own.append((end - 1, UNKNOWN, tuple(self.byte_ids[b] for b in word[end - 1].encode())))
+                own.append((end - 1, UNKNOWN, self.unknown(word[end - 1])))
             edges.append(own)
         return edges
 
@@ -105,28 +158,26 @@ class Vocabulary:
     def encode(self, text: str | None) -> dict:
         """Ids of the best segmentation, and how the next best differ from it.
 
-        Each of the next best changes at most ``BEST - 1`` words, and only words whose second best
-        costs least, so only those are combined.
+        The ``BEST - 1`` next best together change at most that many words, the
+        ones whose second best is closest, so only those are combined.
         """
         words = WORD.findall(" " + text) if text else []
-        memory = self.remembered
-        if len(memory) > REMEMBERED:
-            memory.clear()
-        for word in words:
-            if word not in memory:
-                memory[word] = self.segmentations(word)
-        paths = [memory[w] for w in words]
-        score = sum(p[0][0] for p in paths)
-        open_words = nsmallest(BEST - 1, (i for i, p in enumerate(paths) if len(p) > 1),
-                               key=lambda i: paths[i][0][0] - paths[i][1][0])
+        paths = list(map(self.path, words))
+        gaps = [gap for _, _, gap in paths]
+        score = sum(path[0] for path in paths)
+        ways = {}
+        for i in nsmallest(BEST - 1, range(len(gaps)), key=gaps.__getitem__):
+            if gaps[i] < inf:
+                own = paths[i]
+                ways[i] = [own[:2], *[p for p in self.segmentations(words[i]) if p[1] != own[1]][:BEST - 1]]
         changes = sorted(
-            (sum(paths[i][0][0] - paths[i][k][0] for i, k in zip(open_words, choice)), choice)
-            for choice in product(*[range(len(paths[i])) for i in open_words]))[1:BEST]
-        starts = np.cumsum([0, *(len(p[0][1]) for p in paths)]) if changes else ()
+            (sum(way[0][0] - way[k][0] for way, k in zip(ways.values(), choice)), choice)
+            for choice in product(*[range(len(way)) for way in ways.values()]))[1:BEST]
+        first = {i: sum(len(path[1]) for path in paths[:i]) for i in ways}
         others = [{"score": score - cost, "edits": [
-            {"first": int(starts[i]), "last": int(starts[i + 1]), "ids": paths[i][k][1]}
-            for i, k in sorted(zip(open_words, choice)) if k]} for cost, choice in changes]
-        return {"ids": list(chain.from_iterable(p[0][1] for p in paths)), "score": score, "others": others}
+            {"first": first[i], "last": first[i] + len(ways[i][0][1]), "ids": ways[i][k][1]}
+            for i, k in sorted(zip(ways, choice)) if k]} for cost, choice in changes]
+        return {"ids": list(chain.from_iterable([path[1] for path in paths])), "score": score, "others": others}
 
     def decode(self, ids: list[int] | None) -> str | None:
         """The text of ids; ids of control pieces stand for nothing."""
