@@ -42,7 +42,7 @@ def test_unified_stream_appends_the_current_table_once(spark, tiny_dir, scratch_
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
     for _ in range(2):  # a restart over the same ledger adds nothing
         unified.run_stream_unified(spark, tiny_dir, tiny_dir, out, ckpt)
-    stored = spark.read.parquet(f"{out}/unified_yields")
+    stored = spark.read.parquet(f"{out}/unified_yields.parquet")
     assert stored.select("inserted_at").distinct().count() == 1
     want = current.unified_yields(spark, tiny_dir).collect()
     got = stored.drop("run", "inserted_at").select(*current.unified_yields(spark, tiny_dir).columns).collect()

@@ -60,3 +60,18 @@ def test_fetched_replies_land_and_decode(spark, scratch_dir):
     assert landed.count() == 4
     assert sorted((r.asset_id, r.tvl_usd) for r in decode_tvl(landed).collect()) == [("1", 100.0), ("2", 200.0)]
     assert sorted((r.asset_id, r.volume_usd) for r in decode_latest_volume(landed).collect()) == [("1", 1.0), ("2", 2.0)]
+
+
+def test_timeouts_are_retried_with_backoff():
+    from yieldlake.sources.fetch import call_with_backoff
+
+    waits, calls = [], []
+
+    def times_out_twice(request, timeout):
+        calls.append(request)
+        if len(calls) < 3:
+            raise TimeoutError("made up for the test")
+        return 200, "[]"
+
+    status, body, _ = call_with_backoff(times_out_twice, {}, 1.0, retries=3, backoff=0.5, sleep=waits.append)
+    assert (status, body, len(calls), waits) == (200, "[]", 3, [0.5, 1.0])

@@ -108,16 +108,17 @@ def test_lookback_bounds_are_inclusive(spark):
 
 def test_writers_are_idempotent(spark, tiny_dir, scratch_dir):
     out = f"{scratch_dir}/store"
-    for _ in range(2):
-        ingest_plans.store_prices(spark, tiny_dir, out, "2025-07-01 00:00:00")
-        ingest_plans.store_asset_yields(spark, tiny_dir, out, "2025-07-01 00:00:00")
-    prices = spark.read.parquet(f"{out}/asset_prices")
+    for hour in range(2):
+        ingest_plans.store_prices(spark, tiny_dir, out, f"2025-07-01 0{hour}:00:00")
+        ingest_plans.store_asset_yields(spark, tiny_dir, out, f"2025-07-01 0{hour}:00:00")
+    prices = spark.read.parquet(f"{out}/asset_prices.parquet")
     expected = ingest_plans.ingest_prices(spark, tiny_dir).count()
     assert prices.count() == expected
-    ledger = spark.read.parquet(f"{out}/batch_ledger")
+    ledger = spark.read.parquet(f"{out}/batch_ledger.parquet")
     stored = ingest_plans.price_batch_outcomes(spark, tiny_dir).filter("outcome = 'stored'").count()
     assert ledger.filter(F.col("feed") == "hydration_price").count() == stored
-    assert spark.read.parquet(f"{out}/asset_yields").count() == ingest_plans.ingest_asset_yields(spark, tiny_dir).count()
+    assert {r.t for r in ledger.select(F.col("created_at").cast("string").alias("t")).collect()} == {"2025-07-01 00:00:00"}
+    assert spark.read.parquet(f"{out}/asset_yields.parquet").count() == ingest_plans.ingest_asset_yields(spark, tiny_dir).count()
 
 
 def test_stored_facts_feed_the_unified_table(spark, tiny_dir, scratch_dir):
@@ -129,11 +130,10 @@ def test_stored_facts_feed_the_unified_table(spark, tiny_dir, scratch_dir):
     ingest_plans.store_asset_yields(spark, tiny_dir, out, "2025-07-01 00:00:00")
     ingest_plans.store_staking(spark, tiny_dir, out, "2025-07-01 00:00:00")
     ingest_plans.store_prices(spark, tiny_dir, out, "2025-07-01 00:00:00")
-    facts = {n: spark.read.parquet(f"{out}/{n}") for n in ["site_metrics", "staking_assets", "asset_yields", "asset_prices", "pool_metrics"]}
-    store = FactStore(facts, spark.read.parquet(f"{out}/batch_ledger"))
+    store = FactStore.load(spark, out)
     chains = {r.chain for r in unified_rows(store).collect()}
     assert chains == {"hydration", "moonbeam", "bifrost"}
-    assert not math.isnan(spark.read.parquet(f"{out}/pool_metrics").agg(F.sum("final_apr")).first()[0])
+    assert not math.isnan(spark.read.parquet(f"{out}/pool_metrics.parquet").agg(F.sum("final_apr")).first()[0])
 
 
 def test_crash_before_commit_then_rerun(spark, tiny_dir, scratch_dir):
@@ -146,15 +146,15 @@ def test_crash_before_commit_then_rerun(spark, tiny_dir, scratch_dir):
     # First run dies after the facts, before its ledger rows.
     rows = ingest.asset_yield_rows(payloads, registry)
     sinks.append_batch(sinks.stamp_batch(rows, "2025-07-01 00:00:00", [F.col("asset_id")]), out, "asset_yields")
-    facts = {"asset_yields": spark.read.parquet(f"{out}/asset_yields")}
+    facts = {"asset_yields": spark.read.parquet(f"{out}/asset_yields.parquet")}
     empty_ledger = spark.createDataFrame([], "feed string, batch_id long, chain string, status string, data_hash string, created_at timestamp")
     store = FactStore(facts, empty_ledger)
     assert store.committed("asset_yields").count() == 0  # readers see nothing of the half-written run
     assert {r.kind for r in ledger_mismatches(facts, empty_ledger).collect()} == {"uncommitted"}
     # The rerun replaces the facts and commits each batch once.
     ingest_plans.store_asset_yields(spark, tiny_dir, out, "2025-07-01 00:05:00")
-    stored = spark.read.parquet(f"{out}/asset_yields")
-    ledger = spark.read.parquet(f"{out}/batch_ledger")
+    stored = spark.read.parquet(f"{out}/asset_yields.parquet")
+    ledger = spark.read.parquet(f"{out}/batch_ledger.parquet")
     assert stored.count() == rows.count()
     assert ledger.count() == stored.select("batch_id").distinct().count()
     assert ledger_mismatches({"asset_yields": stored}, ledger).count() == 0

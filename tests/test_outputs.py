@@ -37,7 +37,7 @@ def test_append_unified_replay_adds_nothing(spark, tiny_dir, scratch_dir):
     for _ in range(2):
         sinks.append_unified(rows, scratch_dir, "2025-07-01 01:00:00")
     sinks.append_unified(rows, scratch_dir, "2025-07-01 02:00:00")
-    stored = spark.read.parquet(f"{scratch_dir}/unified_yields")
+    stored = spark.read.parquet(f"{scratch_dir}/unified_yields.parquet")
     assert stored.count() == 2 * n
     assert stored.select("inserted_at").distinct().count() == 2
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from yieldlake.plans import ingest as ingest_plans
 from yieldlake.plans import landing, liquidity
+from yieldlake.sources.tables import read_ledger
 from yieldlake.streaming import collectors, freshness, reserves
 
 
@@ -119,8 +120,8 @@ def test_stream_ingest_equals_batch_jobs(spark, tiny_dir, landed, scratch_dir):
     for c in counted:
         want = want.unionByName(c)
     assert_same(got, want.collect())
-    ledger = spark.read.parquet(f"{state}/facts/batch_ledger")
-    assert ledger.count() == sum(1 for r in got if r.stored_rows > 0)
+    ledger = read_ledger(spark, f"{state}/facts").select("feed", "batch_id").collect()
+    assert sorted(map(tuple, ledger)) == sorted((r.collector, r.batch_id) for r in got if r.stored_rows > 0)
 
 
 def test_crash_mid_batch_then_restart_equals_batch(spark, tiny_dir, landed, scratch_dir):

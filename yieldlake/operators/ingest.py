@@ -29,7 +29,8 @@ UNKNOWN_ASSET = "N/A"
 def _changes(valid: DataFrame, committed: DataFrame | None) -> DataFrame:
     """(batch_id, changed) of valid batches among each other and those committed earlier."""
     hashes = valid.select("batch_id", "data_hash")
-    return flag_changes(hashes if committed is None else hashes.unionByName(committed.select("batch_id", "data_hash")))
+    every = hashes if committed is None else hashes.unionByName(committed.select("batch_id", "data_hash"))
+    return flag_changes(every).select("batch_id", "changed")
 
 
 # --- hydration: farmed-asset yields ----------------------------------------
@@ -66,16 +67,12 @@ def asset_yield_rows(payloads: DataFrame, registry: DataFrame, fee_rate: float =
 
 # --- hydration_price: validated prices --------------------------------------
 
-def price_batches(
-    payloads: DataFrame, registry: DataFrame, max_id: int = 30, committed: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Judge every landed price batch and build its rows.
+def judged_prices(payloads: DataFrame, registry: DataFrame, max_id: int = 30) -> tuple[DataFrame, DataFrame]:
+    """Judge every landed price batch by itself, and build its rows.
 
-    Returns ``(outcomes, rows)``.  outcomes: batch_id, outcome ('failed',
-    'rejected', 'empty', 'unchanged', 'stored'), kept_rows, bad_rows,
-    data_hash.  rows: batch_id, asset_id, symbol, price_usdt, line_no,
-    price_ok, for every kept row of every batch.  ``committed`` (batch_id,
-    data_hash) names batches stored earlier, to compare the new ones with.
+    Returns ``(judged, rows)``.  judged: batch_id, base ('failed', 'rejected',
+    'empty', 'valid'), valid, kept_rows, bad_rows, data_hash.  rows: batch_id,
+    asset_id, symbol, price_usdt, line_no, price_ok, bad_price, no_price_key.
     """
     batches = payloads.filter(F.col("feed") == "quotes").select("batch_id").distinct()
     chosen = decode.quote_replies(payloads)
@@ -113,22 +110,32 @@ def price_batches(
         .when(F.coalesce(F.col("kept_rows"), F.lit(0)) == 0, F.lit("empty"))
         .otherwise(F.lit("valid"))
     )
-    judged = judged.withColumn("base", base)
-    valid = _changes(judged.filter(F.col("base") == "valid"), committed)
-    outcomes = judged.join(valid.select("batch_id", "changed"), "batch_id", "left").select(
-        "batch_id",
-        (F.col("base") == "valid").alias("valid"),
-        F.when(F.col("base") != "valid", F.col("base"))
-        .when(F.col("changed"), F.lit("stored"))
-        .otherwise(F.lit("unchanged")).alias("outcome"),
-        F.when(F.col("parsed").isNull(), F.lit(0)).otherwise(F.coalesce("kept_rows", F.lit(0))).cast("long").alias("kept_rows"),
-        F.when(F.col("parsed").isNull(), F.lit(0)).otherwise(F.coalesce("bad_rows", F.lit(0))).cast("long").alias("bad_rows"),
+    parsed = F.col("parsed").isNotNull()
+    judged = judged.withColumn("base", base).select(
+        "batch_id", "base", (F.col("base") == "valid").alias("valid"),
+        F.when(parsed, F.coalesce("kept_rows", F.lit(0))).otherwise(0).cast("long").alias("kept_rows"),
+        F.when(parsed, F.coalesce("bad_rows", F.lit(0))).otherwise(0).cast("long").alias("bad_rows"),
         "data_hash",
     )
     rows = kept.join(replies, "batch_id", "left_semi").select(
         "batch_id", "asset_id", "symbol", "price_usdt", "line_no", "price_ok", "bad_price", "no_price_key"
     )
-    return outcomes, rows
+    return judged, rows
+
+
+def price_batches(
+    payloads: DataFrame, registry: DataFrame, committed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The outcome of every landed price batch, and the rows of all of them.
+
+    Adds ``outcome`` ('failed', 'rejected', 'empty', 'unchanged', 'stored') to
+    what ``judged_prices`` returns.  ``committed`` (batch_id, data_hash) names
+    batches stored earlier, to compare the new ones with.
+    """
+    judged, rows = judged_prices(payloads, registry)
+    changes = _changes(judged.filter("valid"), committed)
+    outcome = F.when(~F.col("valid"), F.col("base")).when(F.col("changed"), "stored").otherwise("unchanged")
+    return judged.join(changes, "batch_id", "left").withColumn("outcome", outcome).drop("base", "changed"), rows
 
 
 # --- moonbeam: pools ----------------------------------------------------------
@@ -178,13 +185,8 @@ def pool_order(payloads: DataFrame) -> DataFrame:
 
 # --- bifrost: site and staking ------------------------------------------------
 
-def staking_batches(payloads: DataFrame, committed: DataFrame | None = None) -> DataFrame:
-    """Judge every landed bifrost batch.
-
-    Columns: batch_id, outcome ('failed', 'unchanged', 'stored'), site_rows,
-    staking_rows, data_hash.  ``committed`` (batch_id, data_hash) names
-    batches stored earlier, to compare the new ones with.
-    """
+def judged_staking(payloads: DataFrame) -> DataFrame:
+    """Judge every landed bifrost batch by itself: batch_id, valid, site_rows, staking_rows, data_hash."""
     batches = payloads.filter(F.col("feed").isin("site", "staking")).select("batch_id").distinct()
     replies = counting_replies(payloads, ["site", "staking"])
     v = F.col("v")
@@ -204,18 +206,26 @@ def staking_batches(payloads: DataFrame, committed: DataFrame | None = None) ->
     judged = judged.withColumn("ok", F.coalesce(ok, F.lit(False))).withColumn(
         "data_hash", F.when(F.col("ok"), digest(F.col("site_canon"), F.col("staking_canon")))
     )
-    valid = _changes(judged.filter("ok"), committed)
-    out = judged.join(valid.select("batch_id", "changed"), "batch_id", "left")
-    return out.select(
-        "batch_id",
-        F.col("ok").alias("valid"),
-        F.when(~F.col("ok"), F.lit("failed")).when(F.col("changed"), F.lit("stored")).otherwise(F.lit("unchanged")).alias("outcome"),
-        F.when(F.col("ok"), F.col("site_n")).otherwise(F.lit(0)).cast("int").alias("site_rows"),
-        F.when(F.col("ok"), F.col("staking_n")).otherwise(F.lit(0)).cast("int").alias("staking_rows"),
+    return judged.select(
+        "batch_id", F.col("ok").alias("valid"),
+        F.when(F.col("ok"), F.col("site_n")).otherwise(0).cast("int").alias("site_rows"),
+        F.when(F.col("ok"), F.col("staking_n")).otherwise(0).cast("int").alias("staking_rows"),
         "data_hash",
     )
 
 
+def staking_batches(payloads: DataFrame, committed: DataFrame | None = None) -> DataFrame:
+    """The ``outcome`` of every landed bifrost batch: 'failed', 'unchanged' or 'stored'.
+
+    ``committed`` (batch_id, data_hash) names batches stored earlier, to
+    compare the new ones with.
+    """
+    judged = judged_staking(payloads)
+    changes = _changes(judged.filter("valid"), committed)
+    outcome = F.when(~F.col("valid"), "failed").when(F.col("changed"), "stored").otherwise("unchanged")
+    return judged.join(changes, "batch_id", "left").withColumn("outcome", outcome).drop("changed")
+
+
 def _site_metric(value: Column, type_name: str) -> Column:
     text = vtext(value)
     nulled = is_nonfinite_number(value) | text.isin(NON_FINITE_TOKENS) | is_json_null(value)

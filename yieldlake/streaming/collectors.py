@@ -8,8 +8,9 @@ landed tables).  Each micro-batch
 2. re-judges exactly the batch ids it touched, from everything landed for
    them so far, and replaces their per-batch state rows (validity, content
    hash, row count) and, when asked, their fact partitions;
-3. commits, last, the touched batches the per-batch state says are stored
-   (one ledger partition per batch, replaced on replay).
+3. compares what the per-batch state says is stored with the ledger, writes
+   the facts of the batches that are new or were touched, and then, last,
+   their ledger rows; commits that no longer hold are withdrawn.
 
 Change detection compares a batch with its predecessor by batch id, so a late
 batch is judged in its place and the batch after it is re-judged too: the
@@ -28,113 +29,167 @@ from pyspark.sql import functions as F
 
 from yieldlake.operators import ingest
 from yieldlake.operators.fingerprint import flag_changes
-from yieldlake.schemas import FEED_CHAIN
+from yieldlake.schemas import FEED_CHAIN, TABLE_DDL
 from yieldlake.session import prepare, scratch_path
 from yieldlake.sources import sinks
-from yieldlake.sources.tables import read_table
+from yieldlake.sources.tables import WITHDRAWN, read_table
 from yieldlake.streaming.sources import (
     landed_rows,
     overwrite_partitions,
     read_landed_stream,
     run_micro_batches,
     touched_batches,
-    touched_frame,
     write_epoch,
 )
 
 HASHING = ("bifrost", "hydration_price")
 ALL_COLLECTORS = ("bifrost", "hydration", "hydration_price", "moonbeam")
+
+PAYLOAD_COLUMNS = ["feed", "key", "batch_id", "fetched_at", "landed_at", "status", "body"]
+STATE_DDL = "collector string, batch_id long, known boolean, valid boolean, data_hash string, rows long"
+VERDICT_DDL = "collector string, batch_id long, status string, data_hash string, created_at timestamp, epoch long"
+
+
 def _state_rows(touched: DataFrame, collector: str, judged: DataFrame) -> DataFrame:
     """One state row per touched batch id, so stale state is always replaced.
 
     ``known`` tells whether the collector has the batch at all; batch ids are
     unique per collector, not across collectors.
     """
-    rows = touched.join(judged.withColumn("known", F.lit(True)), "batch_id", "left").select(
+    return touched.join(judged.withColumn("known", F.lit(True)), "batch_id", "left").select(
         F.lit(collector).alias("collector"), "batch_id",
         F.coalesce("known", F.lit(False)).alias("known"),
         F.coalesce("valid", F.lit(False)).alias("valid"),
         "data_hash",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
     )
-    return rows
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """State of the batches of a collector that does not hash: valid if they have rows."""
+    return rows.groupBy("batch_id").agg(F.count("*").alias("rows")).select(
+        "batch_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("data_hash"), "rows"
+    )
+
+
+def judge_batches(collector: str, payloads: DataFrame, positions: DataFrame | None, registry: DataFrame) -> DataFrame:
+    """(batch_id, valid, data_hash, rows) of every batch that a collector finds in its inputs."""
+    if collector == "bifrost":
+        return ingest.judged_staking(payloads).select(
+            "batch_id", "valid", "data_hash", (F.col("site_rows") + F.col("staking_rows")).alias("rows")
+        )
+    if collector == "hydration_price":
+        judged, _ = ingest.judged_prices(payloads, registry)
+        return judged.select("batch_id", "valid", "data_hash", F.col("kept_rows").alias("rows"))
+    if collector == "hydration":
+        return _counted(ingest.asset_yield_rows(payloads, registry))
+    return _counted(ingest.pool_rows(payloads, positions))
+
+
+def append_facts(collector: str, payloads: DataFrame, positions: DataFrame | None, registry: DataFrame,
+                 stored: DataFrame, facts_root: str) -> None:
+    """Write the fact rows of the batches in ``stored`` (batch_id, created_at), and of no others."""
+
+    def append(rows: DataFrame, name: str, order: list | None = None) -> None:
+        stamped = sinks.stamp_batch(rows.join(stored, "batch_id"), F.col("created_at"), order)
+        sinks.append_batch(stamped.drop("line_no"), facts_root, name)
+
+    if collector == "bifrost":
+        append(ingest.site_rows(payloads), "site_metrics")
+        append(ingest.staking_rows(payloads), "staking_assets")
+    elif collector == "hydration_price":
+        _, rows = ingest.judged_prices(payloads, registry)
+        append(rows.select("batch_id", "asset_id", "symbol", "price_usdt", "line_no"), "asset_prices", [F.col("line_no")])
+    elif collector == "hydration":
+        rows = ingest.asset_yield_rows(payloads, registry)
+        append(rows.withColumn("timestamp", F.current_timestamp()), "asset_yields", [F.col("asset_id")])
+    else:
+        rows = ingest.pool_rows(payloads, positions)
+        append(rows.withColumn("timestamp", F.current_timestamp()), "pool_metrics", [F.col("pool_id")])
+
+
+def ledger_changes(state: DataFrame, ledger: DataFrame, touched: DataFrame) -> DataFrame:
+    """Ledger rows to write so that the ledger commits exactly the batches that hold now.
+
+    A late batch can make its successor unchanged, or changed again, and a
+    later reply can break a batch that was good.  Batches that no longer hold
+    are withdrawn; those that still do keep their ``created_at``.  Besides the
+    batches whose verdict changed, touched ones are written again, since
+    their facts may have changed.  Batches of other writers are left alone.
+    """
+    held = ledger.select(
+        F.col("feed").alias("collector"), "batch_id", "status", F.col("created_at").alias("first_created"),
+    )
+    stored = committed_batches(state).select("collector", "batch_id", F.lit(True).alias("stored"))
+    fresh = touched.select("batch_id", F.lit(True).alias("fresh"))
+    joined = (
+        state.select("collector", "batch_id", "data_hash")
+        .join(stored, ["collector", "batch_id"], "left")
+        .join(held, ["collector", "batch_id"], "left")
+        .join(fresh, "batch_id", "left")
+    )
+    committed = F.coalesce(F.col("status") == "F", F.lit(False))
+    now_stored = F.col("stored").isNotNull()
+    return joined.filter((now_stored & (~committed | F.col("fresh").isNotNull())) | (~now_stored & committed)).select(
+        "collector", "batch_id",
+        F.when(now_stored, F.lit("F")).otherwise(F.lit(WITHDRAWN)).alias("status"), "data_hash",
+        F.when(committed, F.col("first_created")).otherwise(F.current_timestamp()).alias("created_at"),
+    )
 
 
 def collector_handler(spark: SparkSession, state_root: str, registry: DataFrame, collectors=ALL_COLLECTORS, facts_root: str | None = None):
     landed_payloads = f"{state_root}/landed_payloads"
     landed_positions = f"{state_root}/landed_positions"
     state_path = f"{state_root}/batch_state"
+    verdict_path = f"{state_root}/verdicts"
+
+    def landed(batch: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """All landed payloads, and positions if any collector reads them, of the touched batches."""
+        payloads = landed_rows(spark, landed_payloads, batch.select(*PAYLOAD_COLUMNS).schema, touched)
+        if "moonbeam" not in collectors:
+            return payloads, None
+        return payloads, landed_rows(spark, landed_positions, position_part(batch).schema, touched)
+
+    def position_part(batch: DataFrame) -> DataFrame:
+        rows = batch.filter(F.col("_source") == "positions")
+        return rows.drop("_source", *[c for c in PAYLOAD_COLUMNS if c not in ("batch_id", "fetched_at")])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        payload_part = batch.filter(F.col("_source") == "payloads").select(
-            "feed", "key", "batch_id", "fetched_at", "landed_at", "status", "body"
-        )
-        position_part = batch.filter(F.col("_source") == "positions").drop(
-            "_source", "feed", "key", "landed_at", "status", "body"
-        )
-        write_epoch(payload_part, landed_payloads, epoch_id, ["batch_id"])
-        if "moonbeam" in collectors:
-            write_epoch(position_part, landed_positions, epoch_id, ["batch_id"])
-        ids = touched_batches(batch)
-        if ids == []:
-            return
-        touched = touched_frame(spark, batch, ids)
-        payloads = _landed(spark, landed_payloads, batch, ids)
-        if payloads is None:
+        if batch.isEmpty():
             return
-        created = F.current_timestamp()
-        parts = []
-        if "bifrost" in collectors:
-            judged = ingest.staking_batches(payloads).select(
-                "batch_id", "valid", "data_hash", (F.col("site_rows") + F.col("staking_rows")).alias("rows")
-            )
-            parts.append(_state_rows(touched, "bifrost", judged))
-            if facts_root:
-                keep = judged.filter("valid").select("batch_id")
-                sinks.append_batch(sinks.stamp_batch(ingest.site_rows(payloads).join(keep, "batch_id", "left_semi"), created), facts_root, "site_metrics")
-                sinks.append_batch(sinks.stamp_batch(ingest.staking_rows(payloads).join(keep, "batch_id", "left_semi"), created), facts_root, "staking_assets")
-        if "hydration" in collectors:
-            rows = ingest.asset_yield_rows(payloads, registry)
-            judged = rows.groupBy("batch_id").agg(F.count("*").alias("rows")).select(
-                "batch_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("data_hash"), "rows"
-            )
-            parts.append(_state_rows(touched, "hydration", judged))
-            if facts_root:
-                sinks.append_batch(sinks.stamp_batch(rows.withColumn("timestamp", created), created, [F.col("asset_id")]), facts_root, "asset_yields")
-        if "hydration_price" in collectors:
-            outcomes, rows = ingest.price_batches(payloads, registry)
-            judged = outcomes.select("batch_id", "valid", "data_hash", F.col("kept_rows").alias("rows"))
-            parts.append(_state_rows(touched, "hydration_price", judged))
-            if facts_root:
-                good = rows.join(outcomes.filter("valid").select("batch_id"), "batch_id", "left_semi")
-                facts = sinks.stamp_batch(good.select("batch_id", "asset_id", "symbol", "price_usdt", "line_no"), created, [F.col("line_no")])
-                sinks.append_batch(facts.drop("line_no"), facts_root, "asset_prices")
+        write_epoch(batch.filter(F.col("_source") == "payloads").select(*PAYLOAD_COLUMNS), landed_payloads, epoch_id, ["batch_id"])
         if "moonbeam" in collectors:
-            positions = _landed(spark, landed_positions, batch, ids)
-            if positions is None:
-                positions = spark.createDataFrame([], position_part.schema)
-            rows = ingest.pool_rows(payloads, positions)
-            judged = rows.groupBy("batch_id").agg(F.count("*").alias("rows")).select(
-                "batch_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("data_hash"), "rows"
-            )
-            parts.append(_state_rows(touched, "moonbeam", judged))
-            if facts_root:
-                sinks.append_batch(sinks.stamp_batch(rows.withColumn("timestamp", created), created, [F.col("pool_id")]), facts_root, "pool_metrics")
+            write_epoch(position_part(batch), landed_positions, epoch_id, ["batch_id"])
+        touched = touched_batches(batch, state_root, epoch_id)
+        payloads, positions = landed(batch, touched)
+        parts = [_state_rows(touched, c, judge_batches(c, payloads, positions, registry)) for c in collectors]
         overwrite_partitions(reduce(DataFrame.unionByName, parts), state_path, ["collector", "batch_id"])
-        if facts_root:
-            ledger = committed_batches(spark.read.parquet(state_path))
-            write_ledger(ledger.join(touched_frame(spark, batch, ids), "batch_id", "left_semi"), facts_root)
+        if not facts_root:
+            return
+        state = spark.read.schema(STATE_DDL).parquet(state_path)
+        write_epoch(ledger_changes(state, stored_ledger(spark, facts_root), touched), verdict_path, epoch_id, [])
+        verdicts = spark.read.schema(VERDICT_DDL).parquet(verdict_path).filter(F.col("epoch") == epoch_id)
+        stored = verdicts.filter(F.col("status") == "F")
+        payloads, positions = landed(batch, stored.select("batch_id").distinct())
+        for collector in collectors:
+            own = stored.filter(F.col("collector") == collector).select("batch_id", "created_at")
+            append_facts(collector, payloads, positions, registry, own, facts_root)
+        chain = F.create_map(*[F.lit(x) for pair in FEED_CHAIN.items() for x in pair])
+        sinks.write_ledger(verdicts.select(
+            F.col("collector").alias("feed"), "batch_id", chain[F.col("collector")].alias("chain"), "status",
+            "data_hash", "created_at"), facts_root)
 
     return handle
 
 
-def _landed(spark: SparkSession, path: str, batch: DataFrame, ids):
-    """Everything landed so far for the micro-batch's batch ids; None before anything landed."""
+def stored_ledger(spark: SparkSession, facts_root: str) -> DataFrame:
+    """Every ledger row under ``facts_root``, withdrawn ones included; none before the first commit."""
     try:
-        rows = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return landed_rows(rows.drop("epoch"), batch, ids)
+        return read_table(spark, facts_root, "batch_ledger")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], TABLE_DDL["batch_ledger"])
 
 
 def committed_batches(state: DataFrame) -> DataFrame:
@@ -147,19 +202,6 @@ def committed_batches(state: DataFrame) -> DataFrame:
     return hashing.unionByName(plain)
 
 
-def write_ledger(committed: DataFrame, facts_root: str) -> None:
-    """Commit the given batches: one ledger row each, replacing only their own partitions.
-
-    Ledger rows of other batches (and of other writers sharing the folder) are never touched.
-    """
-    chain = F.create_map(*[x for k, v in FEED_CHAIN.items() for x in (F.lit(k), F.lit(v))])
-    ledger = committed.select(
-        F.col("collector").alias("feed"), "batch_id", chain[F.col("collector")].alias("chain"),
-        F.lit("F").alias("status"), "data_hash", F.current_timestamp().alias("created_at"),
-    )
-    overwrite_partitions(ledger, f"{facts_root}/batch_ledger", ["feed", "batch_id"])
-
-
 def landing_stream(spark: SparkSession, source_dir: str, with_positions: bool, max_files_per_trigger=None) -> DataFrame:
     payloads = read_landed_stream(spark, source_dir, "payloads", max_files_per_trigger).withColumn("_source", F.lit("payloads"))
     if not with_positions:

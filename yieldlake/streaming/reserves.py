@@ -28,12 +28,11 @@ def reserves_handler(spark: SparkSession, state_root: str):
     output = f"{state_root}/reserves"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ids = touched_batches(batch)
-        if ids == []:
+        if batch.isEmpty():
             return
         write_epoch(batch, landed, epoch_id, ["batch_id"])
-        rows = landed_rows(spark.read.parquet(landed).drop("epoch"), batch, ids)
-        reserves = pools.pool_reserves(rows)
+        touched = touched_batches(batch, state_root, epoch_id)
+        reserves = pools.pool_reserves(landed_rows(spark, landed, batch.schema, touched))
         overwrite_partitions(reserves, output, ["batch_id"])
 
     return handle

@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from yieldlake.schemas import TABLE_DDL
 from yieldlake.sources.tables import table_path
@@ -42,33 +44,28 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols: list[st
     )
 
 
-# Beyond this many batch ids in one micro-batch (a large backfill), the landed
-# history is joined instead of pruned by a literal list.
-MAX_PRUNED_BATCHES = 5000
+def touched_batches(batch: DataFrame, state_root: str, epoch_id: int) -> DataFrame:
+    """The distinct batch ids of a micro-batch, as a table of its own.
 
-
-def touched_batches(batch: DataFrame, limit: int = MAX_PRUNED_BATCHES):
-    """The distinct batch ids of a micro-batch, or None when there are more than ``limit``.
-
-    A micro-batch carries one id per collector run (hourly), so the list is
-    small; collecting it lets the reads below prune landed partitions.
+    The ids are written and read back, so the reads below know how many there
+    are: joins with landed history then prune its partitions at run time when
+    the ids are few, and shuffle when a backfill brings very many.
     """
-    ids = [r.batch_id for r in batch.select("batch_id").distinct().limit(limit + 1).collect()]
-    return None if len(ids) > limit else ids
-
-
-def touched_frame(spark, batch: DataFrame, ids) -> DataFrame:
-    """The micro-batch's batch ids as a one-column DataFrame."""
-    if ids is not None:
-        return spark.createDataFrame([(i,) for i in ids], "batch_id long")
-    return batch.select("batch_id").distinct()
-
-
-def landed_rows(landed: DataFrame, batch: DataFrame, ids) -> DataFrame:
-    """Landed rows of the micro-batch's batch ids, pruned by partition when the ids are known."""
-    if ids is not None:
-        return landed.filter(F.col("batch_id").isin(ids))
-    return landed.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
+    path = f"{state_root}/touched"
+    write_epoch(batch.select("batch_id").distinct().coalesce(1), path, epoch_id, [])
+    ids = batch.sparkSession.read.schema("batch_id long, epoch long").parquet(path)
+    return ids.filter(F.col("epoch") == epoch_id).select("batch_id")
+
+
+def landed_rows(spark: SparkSession, path: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
+    """Everything landed so far under ``path`` for the touched batch ids; nothing before the first rows."""
+    try:
+        landed = spark.read.schema(T.StructType([*schema, T.StructField("epoch", T.LongType())])).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return landed.drop("epoch").join(touched, "batch_id", "left_semi").select(*schema.fieldNames())
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
