@@ -152,3 +152,31 @@ def test_crash_mid_batch_then_restart_equals_batch(spark, tiny_dir, landed, scra
     assert crashed == [2]
     got = reserves.read_stream_reserves(spark, state).collect()
     assert_same(got, liquidity.pool_reserves(spark, tiny_dir).collect(), rel=1e-9)
+
+
+def test_ledger_follows_late_batches_and_later_replies(spark, tiny_dir, scratch_dir):
+    """Made-up price batches: 1 and 3 are equal, 2 differs and lands late, then 1 gets a broken reply."""
+    from tests.landing_rows import landing, reply
+
+    def price(value):
+        return f'[{{"assetId": "5", "price": {value}}}]'
+
+    first, later = 1_748_736_000, 3600
+    arrivals = [
+        [reply("quotes", first, price(1)), reply("quotes", first + 2 * later, price(1))],
+        [reply("quotes", first + later, price(2), landed_after=90_000)],
+        [reply("quotes", first, "[cut off", landed_after=99_000)],
+    ]
+    stored = [[0], [0, 1, 2], [1, 2]]
+    source, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    os.makedirs(source)
+    copy_registry(tiny_dir, source)
+    created = {}
+    for rows, want in zip(arrivals, stored):
+        landing(spark, rows).coalesce(1).write.mode("append").parquet(f"{source}/payloads.parquet")
+        collectors.run_collectors(spark, source, source, state, ("hydration_price",), facts_root=f"{state}/facts")
+        ledger = {r.batch_id: r.created_at for r in read_ledger(spark, f"{state}/facts").collect()}
+        report = collectors.ingest_report(spark.read.parquet(f"{state}/batch_state")).filter("stored_rows > 0").collect()
+        assert sorted(ledger) == sorted(r.batch_id for r in report) == [first + i * later for i in want]
+        assert all(ledger[b] == created[b] for b in ledger.keys() & created.keys())
+        created |= ledger
