@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlake.session import checkpoint_root
+
 #: White space between words: the space and the characters 0x09 to 0x0D.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -26,16 +27,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, free of its lineage.
-
-    A session without a checkpoint folder gets a local one, which suits one machine only;
-    on a cluster this raises instead.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        if not (context.master or "").startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    """``df`` computed once and kept in the shared checkpoint folder, free of its lineage."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint()
 
 

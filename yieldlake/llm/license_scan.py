@@ -136,8 +136,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("matches", F.when(F.size("lookups") > 0, notice_matches(F.col("words"), F.col("lookups"))))
         .select(
             "row", F.size("words").cast("long").alias("n_words"),
-            F.coalesce(F.size(F.coalesce(places, F.array().cast("array<struct<at: long, label: string>>"))), F.lit(0))
-            .cast("long").alias("n_base"),
+            F.when(places.isNull(), 0).otherwise(F.size(places)).cast("long").alias("n_base"),
             F.array_min(places["at"]).alias("first_word"), F.array_max(places["at"]).alias("last_word"),
             F.coalesce(F.array_sort(F.array_distinct(places["label"])), none).alias("base"),
             F.coalesce(accepted["label"], none).alias("own"),
