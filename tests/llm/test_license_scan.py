@@ -14,6 +14,10 @@ FILES = {
     "gpl": ("This work is licensed under the GNU General Public License, version 3.", "gpl,gpl-3.0"),
     "twice": ("CC BY and cc-by; Licensed under CC BY-NC 4.0. MIT License", "cc-by,cc-by-nc,mit"),
     "apache": ("Licensed under the Apache License, Version 2.0 (the License)", "apache,apache-2.0"),
+    "among licence words": (
+        "The source of the charge is subject to review without delay except where a person forms a binary view. "
+        "Licensed under CC BY-NC 4.0. " + "Apache domain, creative commons, attribution of compliance. " * 50
+        + "Subject to the terms of the Mozilla Public License, v. 2.0.", "cc-by,cc-by-nc,mpl-2.0"),
     "prose": ("the license of the public software was granted to any person", ""),
 }
 

@@ -1,17 +1,14 @@
-"""Finds licence notices in texts with a positional index of rare licence words.
+"""Finds licence notices in texts with a positional index of licence words.
 
-The notices are indexed by word: each posting says in which notice a word stands, and where. For a
-text, the rarest licence words that it holds are looked up; every posting proposes a place where
-the notice would begin. A notice counts if enough of its words stand at their places from there,
-and its key phrase does word for word. Everything runs inside the rows: nothing is shuffled, and
-texts without a rare licence word cost one comparison with the index.
+The notices are indexed by word: each posting says in which notice a word stands, and where. All
+indexed words that a text holds are looked up; every posting proposes a place where the notice
+would begin. A notice counts if enough of its words stand at their places from there, and its key
+phrase does word for word. Everything runs inside the rows: nothing is shuffled, and texts without
+an indexed word cost one comparison with the index.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from math import log
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +43,8 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
 
-#: Rarest words looked up per text; shorter words are too common in any prose to be evidence.
-LOOKUPS, SHORTEST = 6, 5
+#: Shorter words are not indexed, being too common in any prose. No notice counts without a longer one.
+SHORTEST = 5
 #: Share of a notice's words that must stand at their places.
 MATCH = 0.8
 
@@ -55,10 +52,9 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RESULTS = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
 
-def rare_words() -> list[str]:
-    """Words of the index, from the highest inverse document frequency among notices to the lowest."""
-    holders = Counter(w for _, notice, _ in NOTICES for w in set(notice.split()) if len(w) >= SHORTEST)
-    return sorted(holders, key=lambda w: (-log(len(NOTICES) / holders[w]), w))
+def indexed_words() -> list[str]:
+    """The words of all notices that have postings."""
+    return sorted({w for _, notice, _ in NOTICES for w in notice.split() if len(w) >= SHORTEST})
 
 
 def strings(values: list[str]) -> Column:
@@ -100,17 +96,19 @@ def notice_matches(words: Column, lookups: Column) -> Column:
     occurring = F.filter(
         F.transform(words, lambda w, i: F.when(F.array_contains(lookups, w), F.struct(w.alias("word"), i.alias("at")))),
         lambda o: o.isNotNull())
+    # A place is one number, start * 256 + notice: distinct numbers are found by hashing, structs pair by pair.
     proposed = F.array_distinct(F.flatten(F.transform(occurring, lambda o: F.transform(
         F.filter(postings, lambda p: p["word"] == o["word"]),
-        lambda p: F.struct(p["notice"].alias("notice"), (o["at"] - p["at"]).alias("start"))))))
+        lambda p: (o["at"] - p["at"]).cast("long") * 256 + p["notice"]))))
 
     def judged(place: Column) -> Column:
-        label, wording, key, offset = notice(place["notice"])
-        in_place = F.filter(wording, lambda w, i: F.get(words, place["start"] + i) == w)
+        start = F.shiftright(place, 8).cast("int")
+        label, wording, key, offset = notice(place.bitwiseAND(F.lit(255)).cast("int"))
+        in_place = F.filter(wording, lambda w, i: F.get(words, start + i) == w)
         return F.struct(
             label.alias("label"),
             (F.size(in_place) / F.size(wording)).alias("share"),
-            F.forall(F.transform(key, lambda w, i: F.coalesce(F.get(words, place["start"] + offset + i) == w, F.lit(False))),
+            F.forall(F.transform(key, lambda w, i: F.coalesce(F.get(words, start + offset + i) == w, F.lit(False))),
                      lambda same: same).alias("verified"))
 
     return F.transform(proposed, judged)
@@ -130,7 +128,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     none = F.array().cast("array<string>")
     found = (
         packed(docs, text=F.col(text)).select("row", words.alias("words"))
-        .withColumn("lookups", F.slice(F.array_intersect(strings(rare_words()), F.col("words")), 1, LOOKUPS))
+        .withColumn("lookups", F.array_intersect(strings(indexed_words()), F.col("words")))
         .withColumn("places", F.when(
             F.array_contains("words", "license") | F.array_contains("words", "cc"), phrase_places(F.col("words"))))
         .withColumn("matches", F.when(F.size("lookups") > 0, notice_matches(F.col("words"), F.col("lookups"))))
