@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import prose
 from yieldlake.llm.site_lines import drop_site_lines, html_text
 
 
@@ -18,6 +19,14 @@ def test_common_lines_go_per_site(spark):
     assert got == want
 
 
+def test_body_of_near_copies_stays(spark):
+    body = [prose(100 + i, 8) for i in range(20)]
+    rows = [(i, "a", "\n".join(["Menu", *body, f"version {i}"])) for i in range(6)]
+    rows += [(i, "a", f"Menu\n{prose(i, 40)}") for i in range(6, 100)]
+    got = drop_site_lines(spark.createDataFrame(rows, "page_id long, host string, text string"), F.col("host")).collect()
+    assert {r.page_id: r.text for r in got} == {i: text.removeprefix("Menu\n") for i, _, text in rows}
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     cleaned = drop_site_lines(odd_docs, F.col("source"))
     assert cleaned.columns == odd_docs.columns

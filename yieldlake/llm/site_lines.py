@@ -1,9 +1,11 @@
 """Drops the boilerplate lines of each site: lines that a large share of its pages carry.
 
 Pages are grouped by host. A line's frequency is the number of pages with the line divided by the
-host's number of pages; exact copies of a page count once in both. Only line hashes are shuffled
-for counting, with partial sums first, so that a host or line that fills a third of all rows costs
-one small row per task.
+host's number of pages; exact copies of a page count once in both. Near copies of a page also repeat
+its lines, so lines are counted again without the pages that hold little else than frequent lines:
+boilerplate also stands on pages that differ, the body of near copies does not. Only line hashes are
+shuffled for counting, with partial sums first, so that a host or line that fills a third of all rows
+costs one small row per task.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.llm.common import packed, read_table, unpacked
+from yieldlake.llm.common import packed, read_table, settled, unpacked
 
 #: A line on more than this share of a host's pages is boilerplate, if at least MIN_PAGES carry it.
 MAX_SHARE, MIN_PAGES = 0.05, 5
+#: A page needs this share of its characters in other lines to show that a frequent line is boilerplate.
+OWN_SHARE = 0.2
 
 #: Tags that end a line of text, and named characters in the order in which they are replaced.
 BLOCK_TAGS = (
@@ -26,27 +30,20 @@ BLOCK_TAGS = (
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&copy;": "©", "&middot;": "·", "&amp;": "&"}
 
 
-def line_hashes(text: Column) -> Column:
-    """Hashes of a text's distinct lines, without outer white space; blank lines have none."""
+def bare_lines(text: Column) -> Column:
+    """A text's lines without outer white space; blank lines are left out."""
     lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.array_distinct(F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.xxhash64(line)))
+    return F.filter(lines, lambda line: line != "")
 
 
-def boilerplate(pages: DataFrame) -> DataFrame:
-    """Per host of the rows (host, text), the hashes of its boilerplate lines.
+def frequent_lines(pages: DataFrame) -> DataFrame:
+    """Per host of the distinct pages (host, lines), the hashes of the lines that enough pages carry.
 
     At most 1 / MAX_SHARE times the lines of an average page can pass, which bounds each list.
     """
-    distinct = (
-        pages.where("host is not null and text is not null")
-        .select("host", F.xxhash64("text").alias("page"), line_hashes(F.col("text")).alias("lines"))
-        .groupBy("host", "page").agg(F.max("lines").alias("lines"))
-    )
     # Each page also gives a null line, whose count is the host's number of pages.
-    counts = (
-        distinct.select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
-        .groupBy("host", "line").agg(F.count("*").alias("pages"))
-    )
+    lines = F.concat(F.array_distinct("lines"), F.array(F.lit(None).cast("long")))
+    counts = pages.select("host", F.explode(lines).alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
     totals = counts.where("line is null").select("host", F.col("pages").alias("all_pages"))
     return (
         counts.where(F.col("line").isNotNull() & (F.col("pages") >= MIN_PAGES))
@@ -56,6 +53,30 @@ def boilerplate(pages: DataFrame) -> DataFrame:
     )
 
 
+def boilerplate(pages: DataFrame) -> DataFrame:
+    """Per host of the rows (host, text), the hashes of its boilerplate lines.
+
+    These are frequent among all distinct pages, and among those with enough text of their own.
+    """
+    distinct = settled(
+        pages.where("host is not null")
+        .select("host", F.xxhash64("text").alias("page"), bare_lines(F.col("text")).alias("lines"))
+        .select("host", "page", F.struct(
+            F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"),
+            F.transform("lines", lambda line: F.length(line)).alias("sizes")).alias("content"))
+        .groupBy("host", "page").agg(F.max("content").alias("content"))
+        .where("content.lines is not null")  # a test of the text before the grouping would compute it twice
+        .select("host", "content.*"))
+
+    def characters(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+
+    own = F.zip_with("lines", "sizes", lambda line, size: F.when(F.array_contains("common", line), 0).otherwise(size))
+    differing = distinct.join(frequent_lines(distinct), "host").where(
+        characters(own) >= OWN_SHARE * characters(F.col("sizes")))
+    return frequent_lines(differing.select("host", F.array_intersect("lines", "common").alias("lines")))
+
+
 def without_lines(text: str | None, common: list[int] | None) -> str | None:
     """The text without lines whose hash is listed; as it is if no other line would be left."""
     if not text or not common:
