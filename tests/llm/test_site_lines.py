@@ -27,6 +27,16 @@ def test_body_of_near_copies_stays(spark):
     assert {r.page_id: r.text for r in got} == {i: text.removeprefix("Menu\n") for i, _, text in rows}
 
 
+def test_small_sites(spark):
+    rows = [(i, "four", f"{prose(i, 40)}\nContact") for i in range(4)]
+    rows += [(10 + i, "two", f"{prose(10 + i, 40)}\nContact") for i in range(2)]
+    rows += [(20 + i, "half", prose(20 + i, 40) + "\nContact" * (i < 2)) for i in range(4)]
+    rows += [(30, "one", "Contact")]
+    got = drop_site_lines(spark.createDataFrame(rows, "page_id long, host string, text string"), F.col("host")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: text.removesuffix("\nContact") if host in ("four", "two") else text for i, host, text in rows}
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     cleaned = drop_site_lines(odd_docs, F.col("source"))
     assert cleaned.columns == odd_docs.columns

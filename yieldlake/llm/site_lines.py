@@ -19,6 +19,8 @@ from yieldlake.llm.common import packed, read_table, settled, unpacked
 
 #: A line on more than this share of a host's pages is boilerplate, if at least MIN_PAGES carry it.
 MAX_SHARE, MIN_PAGES = 0.05, 5
+#: So is a line on more than this share of a host's pages, if it is on two at least: small hosts have no more.
+MOST = 0.5
 #: A page needs this share of its characters in other lines to show that a frequent line is boilerplate.
 OWN_SHARE = 0.2
 
@@ -46,9 +48,9 @@ def frequent_lines(pages: DataFrame) -> DataFrame:
     counts = pages.select("host", F.explode(lines).alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
     totals = counts.where("line is null").select("host", F.col("pages").alias("all_pages"))
     return (
-        counts.where(F.col("line").isNotNull() & (F.col("pages") >= MIN_PAGES))
+        counts.where(F.col("line").isNotNull() & (F.col("pages") >= 2))
         .join(totals, "host")
-        .where(F.col("pages") > MAX_SHARE * F.col("all_pages"))
+        .where(F.col("pages") > F.when(F.col("pages") >= MIN_PAGES, MAX_SHARE).otherwise(MOST) * F.col("all_pages"))
         .groupBy("host").agg(F.collect_list("line").alias("common"))
     )
 
