@@ -15,7 +15,7 @@ def test_common_lines_go_per_site(spark):
     rows += [(50 + i, "c.org", "a whole page\nthat is copied") for i in range(9)]
     got = {r.page_id: r.text for r in drop_site_lines(
         spark.createDataFrame(rows, "page_id long, host string, text string"), F.col("host")).collect()}
-    want = {i: text for i, _, text in rows} | {i: f"own line {i}\n\nonly here {i}" for i in range(6)}
+    want = {i: text for i, _, text in rows} | {i: f"own line {i}\n\nonly here {i}" for i in range(6)} | {40: ""}
     assert got == want
 
 

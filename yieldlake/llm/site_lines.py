@@ -80,25 +80,23 @@ def boilerplate(pages: DataFrame) -> DataFrame:
 
 
 def without_lines(text: str | None, common: list[int] | None) -> str | None:
-    """The text without lines whose hash is listed; as it is if no other line would be left."""
+    """The text without lines whose hash is listed."""
     if not text or not common:
         return text
-    hashes, kept, left = set(common), [], False
+    hashes, kept = set(common), []
     for line in text.split("\n"):
         bare = line.strip(" \t\r")
         digest = xxhash.xxh64_intdigest(bare.encode(), 42)
         if not bare or (digest - (1 << 64) if digest >> 63 else digest) not in hashes:
             kept.append(line)
-            left |= bool(bare)
-    return "\n".join(kept) if left else text
+    return "\n".join(kept)
 
 
 def drop_site_lines(pages: DataFrame, host: Column, text: str = "text") -> DataFrame:
     """``pages`` with the boilerplate lines of their ``host`` cut out of ``text``.
 
-    A page made of nothing else stays as it is: whole copies are for near-duplicate removal to
-    judge. Pages without a host belong to no site and keep their text, as do null and empty texts.
-    Every copy of a line in a page goes or stays together.
+    A page made of nothing else is left without text. Pages without a host belong to no site and
+    keep their text, as do null and empty texts. Every copy of a line in a page goes or stays together.
     """
 
     @F.arrow_udf("string")
