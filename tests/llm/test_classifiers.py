@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tests.llm.conftest import prose
+from yieldlake.llm import language_id
 from yieldlake.llm.language_id import codewords, identify_language
 from yieldlake.llm.quality_classifier import score_quality
 
@@ -40,6 +41,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_long_texts_push_no_language_out(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAIN_CHARS", 20_000)
+    sizes = {"qa": [900] * 40, "qb": [900], "qc": [50_000]}
+    rows = [(f"{lang}{i}", "x" * size, lang) for lang, own in sizes.items() for i, size in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    sample = language_id.bounded_sample(docs, "text", "lang", "doc_id").collect()
+    assert sorted(r.label for r in sample) == ["qa"] * 40 + ["qb", "qc"]
+    assert 19_900 < sum(len(r.text) for r in sample) <= 20_000
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs):
     rows = identify_language(odd_docs, odd_docs).collect()
     assert len(rows) == odd_docs.count()

@@ -61,6 +61,24 @@ def in_sample(key: str, parts: int, part: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts == part
 
 
+def bounded_texts(sample: DataFrame, characters: int) -> DataFrame:
+    """(text, label) of the rows (sample_key, label, text), one per key and label, in a random but fixed order.
+
+    No text is left out: if all have more than ``characters`` together, the longest are cut to the
+    length at which they fit.
+    """
+    texts = settled(sample.groupBy("sample_key", "label").agg(F.min("text").alias("text")))
+    sizes = sorted(size for size, in texts.select(F.length("text")).collect())
+    longest, left = characters, characters
+    for at, size in enumerate(sizes):
+        share = left // (len(sizes) - at)
+        if size > share:
+            longest = share
+            break
+        left -= size
+    return texts.orderBy(F.xxhash64("sample_key"), "label").select(F.left("text", F.lit(longest)).alias("text"), "label")
+
+
 def split_words(text: bytes) -> list[bytes]:
     """Words between white space, with A-Z in lower case."""
     return text.lower().split()

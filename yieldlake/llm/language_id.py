@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldlake.llm.common import in_sample, packed, read_table, unpacked
+from yieldlake.llm.common import bounded_texts, in_sample, packed, read_table, unpacked
 from yieldlake.llm.grams import character_buckets
 
 #: Buckets (as a power of two) and lengths in bytes of the character n-grams.
@@ -92,23 +92,20 @@ def train(texts: list[bytes], languages: list[str]) -> Model:
 def bounded_sample(docs: DataFrame, text: str, language: str, key: str) -> DataFrame:
     """Texts of known language: as many of each, TRAIN_TEXTS and TRAIN_CHARS in all at most.
 
-    Texts are picked by the hash of their key; only keys are sorted within a language.
+    Texts are picked by the hash of their key; only keys are sorted within a language. Where the
+    characters are too many, the longest texts are shortened, so every language keeps all its texts.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(key).alias("sample_key"), F.col(language).alias("label"))
-    order = F.xxhash64("sample_key")
     kinds = max(1, known.select("label").distinct().count())
-    ranked = known.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(order, "sample_key")))
+    ranked = known.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("sample_key"), "sample_key")))
     chosen = ranked.where(F.col("place") <= max(1, TRAIN_TEXTS // kinds)).select("sample_key", "label").distinct()
-    total = Window.orderBy("place", "label").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    sample = (
         docs.select(F.col(key).alias("sample_key"), F.col(text).alias("text"), F.col(language).alias("label"))
         .join(F.broadcast(chosen), ["sample_key", "label"])
-        .withColumn("place", order)
-        .withColumn("chars", F.sum(F.length("text")).over(total))
-        .where(F.col("chars") <= TRAIN_CHARS)
-        .select("text", "label")
+        .where("text is not null")
     )
+    return bounded_texts(sample, TRAIN_CHARS)
 
 
 def identify_language(docs: DataFrame, known: DataFrame, text: str = "text", language: str = "lang",
