@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tests.llm.conftest import prose
-from yieldlake.llm import language_id
+from yieldlake.llm import language_id, quality_classifier
 from yieldlake.llm.language_id import codewords, identify_language
 from yieldlake.llm.quality_classifier import score_quality
 
@@ -24,6 +24,14 @@ def test_quality_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in scored)
 
 
+def test_long_text_pushes_no_labelled_text_out(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "TRAIN_CHARS", 20_000)
+    docs = spark.createDataFrame([(i, "x" * (50_000 if i == 7 else 100)) for i in range(50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
+    sample = quality_classifier.bounded_sample(docs, labels, "text", "doc_id", "quality").collect()
+    assert sorted(len(r.text) for r in sample) == [100] * 49 + [20_000 - 4_900]
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(5, 1), (8, 0), (0, 1)], "doc_id long, quality int")
     rows = score_quality(odd_docs, labels).collect()

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.llm.common import in_sample, packed, read_table, unpacked
+from yieldlake.llm.common import bounded_texts, in_sample, packed, read_table, unpacked
 from yieldlake.llm.grams import character_buckets, word_hashes
 
 #: Buckets (as a power of two), vector size and lengths of the character n-grams.
@@ -73,20 +73,16 @@ def train(texts: list[bytes], labels: list[int], classes: int = 2) -> Model:
 
 def bounded_sample(docs: DataFrame, labels: DataFrame, text: str, key: str, label: str) -> DataFrame:
     """At most TRAIN_TEXTS labelled texts of TRAIN_CHARS characters in all, in a random but fixed order."""
-    order = F.xxhash64("sample_key")
     chosen = (
         labels.select(F.col(key).alias("sample_key"), F.col(label).alias("label"))
-        .dropna().orderBy(order, "sample_key", "label").limit(TRAIN_TEXTS)
+        .dropna().orderBy(F.xxhash64("sample_key"), "sample_key", "label").limit(TRAIN_TEXTS)
     )
-    return (
+    sample = (
         docs.select(F.col(key).alias("sample_key"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "sample_key")
         .where("text is not null")
-        .withColumn("chars", F.sum(F.length("text")).over(
-            Window.orderBy(order, "label").rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("chars") <= TRAIN_CHARS)
-        .select("text", "label")
     )
+    return bounded_texts(sample, TRAIN_CHARS)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
