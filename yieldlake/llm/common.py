@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.session import checkpoint_root
+from yieldlake.session import checkpoint_root, scratch_path
 
 #: White space between words: the space and the characters 0x09 to 0x0D.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -34,6 +34,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a table in the shared checkpoint folder; reads take only the columns they need."""
+    path = scratch_path(df.sparkSession, "text")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def packed(df: DataFrame, **working: Column) -> DataFrame:
     """``df`` with its own columns inside ``row``, so that working columns never clash with them."""
     return df.select(F.struct("*").alias("row"), *[c.alias(name) for name, c in working.items()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -36,6 +37,16 @@ def pair_hashes(hashes: np.ndarray) -> np.ndarray:
     return mixed(hashes[:-1] * np.uint64(_BASE) + hashes[1:])
 
 
+def shingle_hashes(text: bytes, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, in order; of all words together if there are fewer."""
+    words = np.array([xxhash.xxh64_intdigest(w) for w in text.split()], np.uint64)
+    size = min(size, len(words))
+    runs = words[:len(words) - size + 1] if size else words
+    for i in range(1, size):
+        runs = mixed(runs * np.uint64(_BASE) + words[i:len(runs) + i])
+    return runs
+
+
 def character_buckets(text: bytes, sizes: range, bits: int) -> list[np.ndarray]:
     """Buckets, ``2**bits`` in number, of the byte n-grams of every size."""
     data = np.frombuffer(text, np.uint8).astype(np.uint32) + np.uint32(1)
