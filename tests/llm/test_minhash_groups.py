@@ -78,7 +78,7 @@ def test_pieces_find_every_link_of_a_bucket():
     for band in {b for s in known.values() for b in s["bands"]}:
         own = [s for s in known.values() if band in s["bands"]]
         for low, high in ((0, 0), (0, 1), (1, 1)):
-            piece = [s | {"band": band, "root": s["node"], "block": s["node"] % 2} for s in own if s["node"] % 2 in (low, high)]
+            piece = [s | {"band": band, "root": s["node"], "block": s["node"] % 2, "low": low, "high": high} for s in own if s["node"] % 2 in (low, high)]
             if piece:
                 pairs = groups.compare_blocks(pa.Table.from_pylist(piece), 85)
                 found += zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())

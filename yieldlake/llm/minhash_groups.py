@@ -142,7 +142,7 @@ def compare_blocks(table: pa.Table, similar: int) -> pa.Table:
     node, root, size, block = (table[c].to_numpy() for c in ("node", "root", "n_shingles", "block"))
     bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
     signatures, here = signature_rows(table["signature"]), table["band"][0].as_py()
-    within = (block == block[0]).all()
+    within = table["low"][0] == table["high"][0]
     found: list[np.ndarray] = []
     for i in range(len(node) - 1):
         rest = np.flatnonzero((root[i + 1:] != root[i]) & (within | (block[i + 1:] != block[i]))) + i + 1
