@@ -20,9 +20,9 @@ _LETTERS_AND_DIGITS = bytes(
 )
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The stored table ``name``, read in batches that suit long texts."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+def read_table(spark: SparkSession, tables_dir: str, name: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """The stored table ``name``; Python workers get it in batches that suit long texts, unless told otherwise."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
