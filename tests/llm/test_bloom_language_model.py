@@ -46,3 +46,19 @@ def test_empty_tables(odd_docs, no_docs):
     assert model.score_texts(no_docs, odd_docs).count() == 0
     rows = model.score_texts(odd_docs, no_docs).collect()
     assert all(r.n_known == 0 and r.train_tokens == 0 and r.base_score == pytest.approx(0) for r in rows)
+
+
+def test_counts_merge_in_a_fresh_worker():
+    """A worker that never loaded pandas has only the modules that this one imports."""
+    import subprocess
+    import sys
+
+    code = """
+import sys
+import pyarrow as pa
+from yieldlake.llm.bloom_language_model import count_tokens, merge_bucket
+assert "pandas" not in sys.modules
+parts = pa.Table.from_batches(count_tokens(iter([pa.record_batch({"text": ["a b a", None]})]), 0))
+assert merge_bucket((pa.scalar(0, pa.int32()),), parts)["tokens"].to_pylist() == [5]
+"""
+    subprocess.run([sys.executable, "-c", code], check=True)

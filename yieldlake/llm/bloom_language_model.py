@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def merge_bucket(key: tuple, table: pa.Table) -> pa.Table:
     """Exact word counts and the filter of pair counts of one bucket."""
     sums = {}
     for pairs in (False, True):
-        own = table.filter(pa.compute.equal(table["pairs"], pairs))
+        own = table.filter(pc.equal(table["pairs"], pairs))
         hashes = np.frombuffer(b"".join(own["hashes"].to_pylist()), "<u8")
         sums[pairs] = summed(hashes, np.frombuffer(b"".join(own["counts"].to_pylist()), "<u4").astype(np.int64))
     (words, counts), (pairs, seen) = sums[False], sums[True]
