@@ -291,7 +291,7 @@ def asset_yields(payloads, registry):
 def price_outcomes(payloads, registry, max_id=30, stored_rows=None):
     reg = {i: s for i, s in registry_symbols(registry).items() if i < max_id}
     lines = registry.groupby("asset_id").line_no.max().to_dict()
-    quotes = counting(payloads, "quotes")
+    quotes = counting(payloads, "quotes", lambda v, ok: ok and isinstance(v, list))
     out, prev = [], None
     for b in sorted(set(payloads[payloads.feed == "quotes"].batch_id)):
         value, ok = parse(quotes.get((None, b)))

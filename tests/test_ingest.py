@@ -158,3 +158,16 @@ def test_crash_before_commit_then_rerun(spark, tiny_dir, scratch_dir):
     assert stored.count() == rows.count()
     assert ledger.count() == stored.select("batch_id").distinct().count()
     assert ledger_mismatches({"asset_yields": stored}, ledger).count() == 0
+
+
+def test_a_later_error_does_not_undo_a_price_list(spark):
+    """Made-up replies: a good list, then an error for the same batch."""
+    rows = [
+        reply("quotes", 1_748_736_000, '[{"assetId": 5, "price": 6.5}]'),
+        reply("quotes", 1_748_736_000, '{"error": "x"}', landed_after=60),
+        reply("quotes", 1_748_739_600, '{"error": "x"}'),
+    ]
+    registry = spark.createDataFrame([(5, "DOT", 2)], "asset_id long, symbol string, line_no int")
+    outcomes, prices = ingest.price_batches(landing(spark, rows), registry)
+    assert {r.batch_id: (r.outcome, r.kept_rows) for r in outcomes.collect()} == {1_748_736_000: ("stored", 1), 1_748_739_600: ("failed", 0)}
+    assert [r.price_usdt for r in prices.collect()] == [6.5]

@@ -155,7 +155,7 @@ def test_crash_mid_batch_then_restart_equals_batch(spark, tiny_dir, landed, scra
 
 
 def test_ledger_follows_late_batches_and_later_replies(spark, tiny_dir, scratch_dir):
-    """Made-up price batches: 1 and 3 are equal, 2 differs and lands late, then 1 gets a broken reply."""
+    """Made-up price batches: 1 and 3 are equal, 2 differs and lands late, then 1 gets a list with a bad price."""
     from tests.landing_rows import landing, reply
 
     def price(value):
@@ -165,7 +165,7 @@ def test_ledger_follows_late_batches_and_later_replies(spark, tiny_dir, scratch_
     arrivals = [
         [reply("quotes", first, price(1)), reply("quotes", first + 2 * later, price(1))],
         [reply("quotes", first + later, price(2), landed_after=90_000)],
-        [reply("quotes", first, "[cut off", landed_after=99_000)],
+        [reply("quotes", first, price(-1), landed_after=99_000)],
     ]
     stored = [[0], [0, 1, 2], [1, 2]]
     source, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
@@ -180,3 +180,14 @@ def test_ledger_follows_late_batches_and_later_replies(spark, tiny_dir, scratch_
         assert sorted(ledger) == sorted(r.batch_id for r in report) == [first + i * later for i in want]
         assert all(ledger[b] == created[b] for b in ledger.keys() & created.keys())
         created |= ledger
+
+
+def test_streams_read_files_and_folders_by_path_or_uri(spark, tiny_dir, scratch_dir):
+    folders = {"files": tiny_dir, "folders": f"{scratch_dir}/folders", "partitions": f"{scratch_dir}/partitions"}
+    payloads = spark.read.parquet(f"{tiny_dir}/payloads.parquet")
+    payloads.repartition(3).write.parquet(f"{folders['folders']}/payloads.parquet")
+    payloads.write.partitionBy("feed").parquet(f"{folders['partitions']}/payloads.parquet")
+    want = sorted(map(tuple, landing.feed_freshness(spark, tiny_dir).collect()))
+    for folder in folders.values():
+        for scheme in ("", "file://"):
+            assert sorted(map(tuple, freshness.stream_feed_freshness(spark, scheme + folder).collect())) == want

@@ -75,7 +75,7 @@ def judged_prices(payloads: DataFrame, registry: DataFrame, max_id: int = 30) ->
     asset_id, symbol, price_usdt, line_no, price_ok, bad_price, no_price_key.
     """
     batches = payloads.filter(F.col("feed") == "quotes").select("batch_id").distinct()
-    chosen = decode.quote_replies(payloads)
+    chosen = decode.quote_replies(payloads, arrays_only=True)  # a later error does not undo a good list
     replies = chosen.filter(F.col("items").isNotNull()).select("batch_id")
     items = decode.quote_items(chosen)
     item = F.col("item")

@@ -8,11 +8,12 @@ time go to the greater body text, then the greater status.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldlake.functions.text import is_array, is_blank, is_object, parse_body
-from yieldlake.schemas import LANDING_FEEDS
+from yieldlake.functions.numbers import parse_number
+from yieldlake.functions.text import is_array, is_blank, is_object, parse_body, vget, vtext
+from yieldlake.schemas import COLLECTOR_FEEDS, LANDING_FEEDS
 
 REPLY_KEYS = ["feed", "key", "batch_id"]
 # Feeds requested once per asset; every other feed has one reply per batch.
@@ -121,3 +122,32 @@ def landing_lag_quantiles(payloads: DataFrame, accuracy: int = 10000) -> DataFra
     return rows.groupBy("feed").agg(F.count("*").alias("n"), q.alias("q"), F.max("lag").alias("max_lag")).select(
         "feed", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"), "max_lag"
     )
+
+
+def delivers(status: Column, v: Column) -> Column:
+    """Whether a reply (its status and parsed body) brings data rather than word of a failure."""
+    given = {name: vget(v, f"$.{name}", "variant") for name in ("error", "errors", "code")}
+    refused = is_object(v) & (
+        given["error"].isNotNull() | given["errors"].isNotNull() | F.coalesce(~vget(v, "$.isSuccess", "boolean"), F.lit(False))
+        | (given["code"].isNotNull() & ~F.coalesce(parse_number(vtext(v, "$.code")) == 200, F.lit(False))))
+    return F.coalesce((status == 200) & v.isNotNull() & ~refused, F.lit(False))
+
+
+def feed_outages(payloads: DataFrame) -> DataFrame:
+    """Every series of successive runs that a feed missed: its first run, their number, and the run that ended it.
+
+    The runs of a feed are those of its collector, so a feed that sent nothing
+    missed the run. Replies are reduced to one row per feed and run before
+    anything is put in order.
+    """
+    collector = F.create_map(*[F.lit(x) for name, feeds in COLLECTOR_FEEDS.items() for feed in feeds for x in (feed, name)])
+    judged = payloads.select("feed", "batch_id", delivers(F.col("status"), parse_body(F.col("body"))).alias("up"))
+    seen = judged.groupBy("feed", "batch_id").agg(F.max("up").alias("up"))
+    feeds = F.create_map(*[x for name, own in COLLECTOR_FEEDS.items() for x in (F.lit(name), F.array(*map(F.lit, own)))])
+    runs = seen.select(collector[F.col("feed")].alias("collector"), "batch_id").filter("collector IS NOT NULL").distinct()
+    states = runs.select("batch_id", F.explode(feeds[F.col("collector")]).alias("feed")).join(seen, ["feed", "batch_id"], "left")
+    ahead = Window.partitionBy("feed").orderBy(F.desc("batch_id"))
+    recovered = F.min(F.when(F.col("up"), F.col("batch_id"))).over(ahead)  # runs of one outage share the run after it
+    return states.withColumn("recovered_batch_id", recovered).filter(~F.coalesce("up", F.lit(False))).groupBy(
+        "feed", "recovered_batch_id").agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("missed_runs")).select(
+        "feed", "first_batch_id", "missed_runs", "recovered_batch_id")

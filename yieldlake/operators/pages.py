@@ -15,6 +15,9 @@ from yieldlake.operators.decode import integer_of
 #: Items that a full page lists; a page with fewer is the last one.
 PAGE_SIZES = {"pools": 55, "positions": 1000}
 
+#: What identifies a request; positions are asked for by pool id, in lower case.
+REQUEST_KEYS = ["batch_id", "feed", "key", "page"]
+
 POSITION_COLUMNS = [
     "batch_id", "pool_id", "position_id", "tick_lower", "tick_upper", "liquidity", "pool_tick",
     "pool_sqrt_price", "token0_decimals", "token1_decimals", "fetched_at",
@@ -92,9 +95,63 @@ def incomplete_pools(replies: DataFrame) -> DataFrame:
     return page_completeness(position_pages(replies)).filter(F.col("missing_page").isNotNull()).drop("last_page")
 
 
-# --- requests -----------------------------------------------------------------
+# --- fetching page after page -------------------------------------------------
 
-REQUEST_KEYS = ["batch_id", "feed", "key", "page"]
+def listed_pages(replies: DataFrame) -> DataFrame:
+    """Every paged reply with its request, ``listed`` (its number of items, NULL for a failure) and ``pools`` (their ids)."""
+    v = F.col("v")
+    pools = as_array(v, "$.data.pools")
+    parsed = replies.withColumn("v", F.when(F.col("status") == 200, parse_body(F.col("body"))))
+    listed = F.when(F.col("feed") == "pools", F.size(pools)).otherwise(F.size(as_array(v, "$.data.positions")))
+    return parsed.select(
+        "batch_id", "feed", F.when(F.col("feed") == "positions", F.lower("key")).alias("key"), "page", "landed_at",
+        listed.alias("listed"), F.when(F.col("feed") == "pools", F.transform(pools, lambda p: F.lower(vtext(p, "$.id")))).alias("pools"),
+    )
+
+
+def further_requests(pages: DataFrame) -> DataFrame:
+    """(batch_id, feed, key, page) that listed pages lead to: positions of their pools, and the page after a full one."""
+    named = pages.select("batch_id", F.lit("positions").alias("feed"), F.explode("pools").alias("key"), F.lit(0).alias("page"))
+    full = F.lit(False)
+    for feed, size in PAGE_SIZES.items():
+        full = full | ((F.col("feed") == feed) & (F.col("listed") >= size))
+    after = pages.filter(full).select("batch_id", "feed", "key", (F.col("page") + 1).alias("page"))
+    return named.filter(F.col("key").isNotNull()).unionByName(after).distinct()
+
+
+def without(requests: DataFrame, sent: DataFrame) -> DataFrame:
+    """The requests that are not among those sent; a missing key equals a missing key."""
+    same = [requests[name].eqNullSafe(sent[name]) for name in REQUEST_KEYS]
+    return requests.join(sent, same[0] & same[1] & same[2] & same[3], "left_anti")
+
+
+def reached_pools(pages: DataFrame) -> DataFrame:
+    """(batch_id, pool_id) listed on the pool pages that full pages lead to, page 0 first."""
+    best = pages.filter((F.col("feed") == "pools") & F.col("listed").isNotNull()).groupBy("batch_id", "page").agg(
+        F.max(F.struct("landed_at", "listed", "pools")).alias("w"))
+    full = F.collect_set(F.when(F.col("w.listed") >= PAGE_SIZES["pools"], F.col("page")))
+    last = best.groupBy("batch_id").agg(full.alias("full")).select(
+        "batch_id", F.array_min(F.array_except(F.sequence(F.lit(0), F.size("full")), "full")).alias("last"))
+    return best.join(last, "batch_id").filter(F.col("page") <= F.col("last")).select(
+        "batch_id", F.explode("w.pools").alias("pool_id")).filter(F.col("pool_id").isNotNull()).distinct()
+
+
+def fetched_reserves(replies: DataFrame, reserves: DataFrame) -> DataFrame:
+    """Per listed pool, how far its pages were fetched, and its reserves if all are there.
+
+    ``missing_page`` is the page without a reply.  A complete pool without
+    active positions has reserves of 0.
+    """
+    seen = page_completeness(position_pages(replies)).withColumn("asked", F.lit(True))
+    keys = ["batch_id", "pool_id"]
+    rows = reached_pools(listed_pages(replies)).join(seen, keys, "left").join(reserves, keys, "left")
+    missing = F.when(F.col("asked").isNull(), F.lit(0)).otherwise(F.col("missing_page"))
+    held = {name: F.when(missing.isNull(), F.coalesce(name, F.lit(0))) for name in ("positions", "amount_token0", "amount_token1")}
+    return rows.select(*keys, F.coalesce(F.col("last_page") + 1, missing).cast("long").alias("pages"), missing.alias("missing_page"),
+                       *[value.alias(name) for name, value in held.items()])
+
+
+# --- requests -----------------------------------------------------------------
 
 TOKEN_FIELDS = "id symbol name decimals"
 #: GraphQL selections of the paged feeds: the fields that the decoders read.
@@ -105,7 +162,7 @@ SELECTIONS = {
     ),
     "positions": (
         "id tickLower { tickIdx } tickUpper { tickIdx } liquidity "
-        "pool { tick sqrtPrice token0 { symbol decimals } token1 { symbol decimals } }"
+        "pool { tick sqrtPrice token0 { decimals } token1 { decimals } }"
     ),
 }
 
@@ -153,7 +210,7 @@ def pending_requests(payloads: DataFrame, paged: DataFrame) -> DataFrame:
 
 
 def with_call(requests: DataFrame, gateway: str) -> DataFrame:
-    """Add ``url`` and ``body`` to requests.
+    """Requests with ``url`` and ``body`` added.
 
     ``gateway`` forwards each feed to its service and adds what credentials it
     needs, so that requests hold none.  Keyed feeds name the key in the path;
@@ -170,7 +227,7 @@ def with_call(requests: DataFrame, gateway: str) -> DataFrame:
     }
     keyed = F.col("key").isNotNull() & (F.col("feed") != "positions")
     return requests.select(
-        *REQUEST_KEYS,
+        "*",
         F.concat(F.lit(gateway.rstrip("/") + "/"), "feed", F.when(keyed, F.concat(F.lit("/"), F.url_encode("key"))).otherwise("")).alias("url"),
         F.when(F.col("feed") == "pools", graph["pools"]).when(F.col("feed") == "positions", graph["positions"]).alias("body"),
     )

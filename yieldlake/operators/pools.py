@@ -198,3 +198,31 @@ def pool_reserve_daily(reserves: DataFrame) -> DataFrame:
         F.col("w.amount_token0").alias("amount_token0"),
         F.col("w.amount_token1").alias("amount_token1"),
     )
+
+
+#: Price moves, in percent, for which the depth of a pool is given.
+PRICE_MOVES = (-10, -5, -2, -1, 1, 2, 5, 10)
+
+
+def pool_depth(positions: DataFrame, moves: tuple[int, ...] = PRICE_MOVES) -> DataFrame:
+    """What can be bought from every pool before its price has moved by each of ``moves`` percent, in whole tokens.
+
+    A rising price means that token0 leaves the pool, a falling one token1. All
+    moves are summed in one aggregate over the positions, whose rows only then
+    become one for each move.
+    """
+    rows = parsed_positions(positions)
+    active = is_active()
+    near = with_amounts(rows.distinct().join(reference_prices(rows, active), ["batch_id", "pool_key"]), "ref_cur")
+    sums = []
+    for i, move in enumerate(moves):
+        target = F.col("ref_cur") * F.sqrt(F.lit(1 + move / 100))
+        a = F.greatest("lo", F.least("ref_cur", target))
+        b = F.least("hi", F.greatest("ref_cur", target))
+        paid = F.col("L") * (1 / a - 1 / b if move > 0 else b - a)
+        sums.append(F.sum(F.when(active, F.when(a < b, paid).otherwise(0.0))).alias(f"m{i}"))
+    totals = near.groupBy("batch_id", "pool_key", "dec0", "dec1").agg(F.count_if(active).alias("active"), *sums)
+    depths = F.array(*[
+        F.struct(F.lit(move).alias("move"), (F.col(f"m{i}") / F.pow(F.lit(10.0), F.col("dec0" if move > 0 else "dec1"))).alias("amount"))
+        for i, move in enumerate(moves)])
+    return totals.filter("active > 0").select("batch_id", F.col("pool_key").alias("pool_id"), F.inline(depths))

@@ -62,11 +62,13 @@ def deposit_growth(yields: DataFrame, prices: DataFrame, deposit: float = 100.0)
     )
 
 
-def impermanent_loss(positions: DataFrame) -> DataFrame:
-    """Per pool, what its positions are worth now against the tokens they began with.
+def position_spans(positions: DataFrame) -> DataFrame:
+    """Every position seen active in two runs or more, from its first to its last: what it holds and is worth then.
 
-    Every position is reduced to its first and last active row before anything
-    is shuffled as a whole; copies change neither.  Values are in token1.
+    Columns: pool_id, position_id, first_batch, last_batch, and in token1 at the
+    last price ``hold_value`` (the tokens it began with) and ``pool_value``.
+    Positions are reduced to two rows before anything is shuffled as a whole;
+    copies change neither.
     """
     spans = usable_positions(positions).groupBy("pool_key", "position_id").agg(
         F.min_by(F.struct("cur", "L", "tick_lower", "tick_upper", "token1_decimals"), "batch_id").alias("entry"),
@@ -79,11 +81,43 @@ def impermanent_loss(positions: DataFrame) -> DataFrame:
             F.col("entry.L"), F.col(price), F.col("entry.tick_lower"), F.col("entry.tick_upper"))
         return (amount0 * F.col("exit") * F.col("exit") + amount1) / F.pow(F.lit(10.0), F.col("entry.token1_decimals"))
 
-    return spans.groupBy(F.col("pool_key").alias("pool_id")).agg(
-        F.count("*").alias("positions"), F.sum(value("entry.cur")).alias("hold_value"), F.sum(value("exit")).alias("pool_value"),
+    return spans.select(F.col("pool_key").alias("pool_id"), "position_id", "first_batch", "last_batch",
+                        value("entry.cur").alias("hold_value"), value("exit").alias("pool_value"))
+
+
+def impermanent_loss(positions: DataFrame) -> DataFrame:
+    """Per pool, what its positions are worth now against the tokens they began with, in token1."""
+    return position_spans(positions).groupBy("pool_id").agg(
+        F.count("*").alias("positions"), F.sum("hold_value").alias("hold_value"), F.sum("pool_value").alias("pool_value"),
     ).withColumn("value_ratio", F.when(F.col("hold_value") != 0, F.col("pool_value") / F.col("hold_value")))
 
 
+def lp_net_return(positions: DataFrame, aprs: DataFrame) -> DataFrame:
+    """Impermanent loss and earned yield of every pool's positions together.
+
+    ``aprs`` has (batch_id, pool_id, apr) in percent; a missing one is 0. A
+    position's value enters its pool at its first run and leaves it at its
+    last, so what a pool earns in a run is its APR on the value that is in then:
+    one running sum per pool, over a row for each of its runs.
+    """
+    spans = position_spans(positions)
+    order = Window.orderBy("batch_id")  # one row per run
+    runs = positions.select("batch_id").distinct().withColumn("seconds", F.lead("batch_id").over(order) - F.col("batch_id"))
+    rates = aprs.join(runs, "batch_id").groupBy("batch_id", F.lower("pool_id").alias("pool_id")).agg(
+        F.max(F.col("apr") / 100 * F.col("seconds") / YEAR_SECONDS).alias("rate"))
+    moves = spans.select("pool_id", F.explode(F.array(
+        F.struct(F.col("first_batch").alias("batch_id"), F.col("pool_value").alias("change")),
+        F.struct(F.col("last_batch").alias("batch_id"), (-F.col("pool_value")).alias("change")),
+    )).alias("m")).select("pool_id", "m.*").groupBy("batch_id", "pool_id").agg(F.sum("change").alias("change"))
+    invested = F.sum("change").over(Window.partitionBy("pool_id").orderBy("batch_id"))
+    earned = moves.join(rates, ["batch_id", "pool_id"], "full_outer").withColumn("invested", F.coalesce(invested, F.lit(0.0)))
+    earned = earned.groupBy("pool_id").agg(F.coalesce(F.sum(F.col("rate") * F.col("invested")), F.lit(0.0)).alias("earned"))
+    totals = spans.groupBy("pool_id").agg(
+        F.count("*").alias("positions"), F.sum("hold_value").alias("hold_value"), F.sum("pool_value").alias("pool_value"))
+    return totals.join(earned, "pool_id").withColumn(
+        "net_ratio", F.when(F.col("hold_value") != 0, (F.col("pool_value") + F.col("earned")) / F.col("hold_value")))
+
+
 def liquidity_flows(positions: DataFrame) -> DataFrame:
     """Per pool and run, the tokens that providers added and withdrew since the run before.
 

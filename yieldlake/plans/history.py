@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from yieldlake.operators import history, quality, quotes, returns
+from yieldlake.operators import history, markets, quality, quotes, returns
 from yieldlake.schemas import FACT_TABLES, TABLE_DDL
 from yieldlake.session import prepare
 from yieldlake.sources import registry
@@ -101,3 +101,8 @@ def deposit_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What 100 USD in each farmed asset became, from price change and accrued yield."""
     store = FactStore.load(spark, tables_dir, tables=["asset_yields", "asset_prices"])
     return returns.deposit_growth(store.committed("asset_yields"), store.committed("asset_prices"))
+
+
+def price_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the stored prices of any two assets move together."""
+    return markets.price_correlations(FactStore.load(spark, tables_dir, tables=["asset_prices"]).committed("asset_prices"))

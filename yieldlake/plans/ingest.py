@@ -189,9 +189,15 @@ def store_positions(spark: SparkSession, tables_dir: str, out_root: str) -> Data
 
     A run's positions are one partition, rewritten as a whole from all its
     landed pages, so a rerun adds nothing and a late page completes its pool.
+    ``pool_pages`` holds the state of every pool, complete or not, so that a
+    completed pool leaves the list of incomplete ones, which is returned.
     """
     (replies,) = _read(spark, tables_dir, "paged_payloads")
-    rows, incomplete = pages.position_rows(replies), pages.incomplete_pools(replies)
-    sinks.replace_batches(incomplete, out_root, "incomplete_pools")
-    sinks.replace_batches(rows, out_root, "pool_positions")
-    return incomplete
+    sinks.replace_batches(pages.page_completeness(pages.position_pages(replies)), out_root, "pool_pages")
+    sinks.replace_batches(pages.position_rows(replies), out_root, "pool_positions")
+    return incomplete_pools(spark, out_root)
+
+
+def incomplete_pools(spark: SparkSession, out_root: str) -> DataFrame:
+    """(batch_id, pool_id, missing_page) of the pools that are set aside until their pages arrive."""
+    return read_table(spark, out_root, "pool_pages").filter("missing_page IS NOT NULL").select("batch_id", "pool_id", "missing_page")

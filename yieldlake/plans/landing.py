@@ -121,3 +121,8 @@ def top_pools_by_fees(spark, tables_dir, n: int = 10):
     return decode.top_pools_by_fees(
         decode.pool_24h_deltas(decode.last_item_per_pool(decode.pool_items(_payloads(spark, tables_dir)))), n
     )
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of every feed: its first run, how many it cost, and the run that ended it."""
+    return landing.feed_outages(_payloads(spark, tables_dir))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlake.operators import pools, returns
+from yieldlake.operators import ingest, markets, pools, returns
 from yieldlake.session import prepare
-from yieldlake.sources.tables import read_table
+from yieldlake.sources.tables import FactStore, read_table
 
 
 def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +52,25 @@ def pool_fee_apr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fee APR of every stored pool row from its 24-hour fees and its reserves in USD."""
     metrics, prices = (read_table(prepare(spark), tables_dir, name) for name in ("pool_metrics", "token_prices"))
     return returns.pool_fee_apr(metrics, prices)
+
+
+def pool_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What can be bought from every pool before its price moves by 1, 2, 5 or 10 percent either way."""
+    return pools.pool_depth(_positions(spark, tables_dir))
+
+
+def lp_net_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pool, whether the yield paid to providers made up for what they lost to price moves."""
+    positions = _positions(spark, tables_dir)
+    rows = ingest.pool_rows(read_table(spark, tables_dir, "payloads"), positions)
+    return returns.lp_net_return(positions, rows.withColumnRenamed("final_apr", "apr"))
+
+
+def stored_24h_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pool's 24-hour volume, fees and trades from the stored totals, and how far the reported volume is off."""
+    return markets.stored_24h_changes(FactStore.load(spark, tables_dir, tables=["pool_metrics"]).committed("pool_metrics"))
+
+
+def fill_token_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """USD prices of pool tokens in every run, through pools where there is no quote."""
+    return markets.fill_token_prices(*[read_table(prepare(spark), tables_dir, name) for name in ("pool_metrics", "token_prices")])

@@ -54,6 +54,9 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+# Replies to paged requests, which name the page beside the key.
+PAGED_LANDING_SCHEMA = T.StructType([*LANDING_SCHEMA[:2], T.StructField("page", T.IntegerType()), *LANDING_SCHEMA[2:]])
+
 SITE_INT_COLUMNS = [
     "holders", "exited_node", "exited_not_transferred_node", "exiting_online_node",
     "online_node", "slash_num", "total_node",

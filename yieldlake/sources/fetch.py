@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from yieldlake.schemas import LANDING_SCHEMA
+from yieldlake.schemas import LANDING_SCHEMA, PAGED_LANDING_SCHEMA
 
 Transport = Callable[[dict, float], tuple[int, "str | None"]]
 #: Recorded for a call that raised: a timeout or a connection error.
@@ -30,18 +30,21 @@ RETRYABLE = {429, 500, 502, 503, 504, NO_REPLY}
 
 
 class HttpTransport:
-    """GET, or POST of the request's ``payload`` column as JSON, with the standard library."""
+    """GET, or POST of the request's ``body`` as JSON, with the standard library."""
 
-    def __call__(self, request: dict, timeout: float) -> tuple[int, str | None]:
-        data = request.get("payload")
-        req = urllib.request.Request(
+    @staticmethod
+    def call(request: dict) -> urllib.request.Request:
+        body = request.get("body")
+        return urllib.request.Request(
             request["url"],
-            data=None if data is None else str(data).encode(),
-            headers={"Content-Type": "application/json"} if data is not None else {},
-            method="POST" if data is not None else "GET",
+            data=None if body is None else body.encode(),
+            headers={} if body is None else {"Content-Type": "application/json"},
+            method="GET" if body is None else "POST",
         )
+
+    def __call__(self, request: dict, timeout: float) -> tuple[int, str | None]:
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
+            with urllib.request.urlopen(self.call(request), timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace") if err.fp else None
@@ -82,20 +85,24 @@ def fetch_payloads(
     """Landing rows (feed, key, batch_id, fetched_at, landed_at, status, body) for ``requests``.
 
     ``requests`` needs feed, key and batch_id plus whatever the transport
-    reads (for ``HttpTransport``: url and optionally payload).  ``partitions``
-    bounds the number of concurrent callers.
+    reads (for ``HttpTransport``: url, and body for a POST).  The replies to
+    paged requests keep their ``page``.  ``partitions`` bounds the number of
+    concurrent callers.
     """
     columns = requests.columns
+    schema = PAGED_LANDING_SCHEMA if "page" in columns else LANDING_SCHEMA
+    asked = [name for name in schema.fieldNames() if name in columns and name != "body"]
     _ship_by_value(transport)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for row in frame[columns].to_dict("records"):
+            for row in frame[columns].astype(object).where(frame.notna(), None).to_dict("records"):
                 status, body, fetched = call_with_backoff(transport, row, timeout, retries, backoff)
                 landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-                out.append((row["feed"], row["key"], row["batch_id"], fetched, landed, status, body))
-            yield pd.DataFrame(out, columns=LANDING_SCHEMA.fieldNames())
+                reply = {"fetched_at": fetched, "landed_at": landed, "status": status, "body": body}
+                out.append({name: row[name] for name in asked} | reply)
+            yield pd.DataFrame(out, columns=schema.fieldNames())
 
     source = requests.repartition(partitions) if partitions else requests
-    return source.mapInPandas(run, LANDING_SCHEMA)
+    return source.mapInPandas(run, schema)

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from yieldlake.functions.numbers import finite_or_null
 from yieldlake.functions.text import utc_timestamp
-from yieldlake.sources.tables import read_ledger, table_path
+from yieldlake.schemas import TABLE_DDL
+from yieldlake.sources.tables import WITHDRAWN, read_table, table_path
 
 
 def null_non_finite_doubles(df: DataFrame) -> DataFrame:
@@ -60,14 +61,19 @@ def replace_batches(rows: DataFrame, table_root: str, name: str) -> None:
     _overwrite_partitions(rows, table_path(table_root, name), ["batch_id"])
 
 
-def committed_hashes(spark: SparkSession, table_root: str, feed: str) -> DataFrame:
-    """(batch_id, data_hash) of a feed's batches that the ledger commits; none before the first write."""
+def stored_table(spark: SparkSession, table_root: str, name: str) -> DataFrame:
+    """A stored table, or no rows before its first write."""
     try:
-        ledger = read_ledger(spark, table_root)
+        return read_table(spark, table_root, name)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], "batch_id long, data_hash string")
+        return spark.createDataFrame([], TABLE_DDL[name])
+
+
+def committed_hashes(spark: SparkSession, table_root: str, feed: str) -> DataFrame:
+    """(batch_id, data_hash) of a feed's batches that the ledger commits; none before the first write."""
+    ledger = stored_table(spark, table_root, "batch_ledger").filter(F.col("status") != WITHDRAWN)
     return ledger.filter(F.col("feed") == feed).select("batch_id", "data_hash")
 
 
@@ -105,3 +111,8 @@ def append_landing(replies: DataFrame, landing_root: str) -> None:
     table: ``<landing_root>/payloads.parquet``.
     """
     _overwrite_partitions(replies, f"{landing_root}/payloads.parquet", ["feed", "batch_id"])
+
+
+def append_pages(replies: DataFrame, landing_root: str) -> None:
+    """Add replies to paged requests to the landing table; of several replies to a request the last good one counts."""
+    replies.write.mode("append").parquet(table_path(landing_root, "paged_payloads"))

@@ -9,7 +9,6 @@ restart rewrites the same files instead of adding rows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -22,15 +21,17 @@ from yieldlake.sources.tables import table_path
 
 
 def read_landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name/``)."""
+    """Stream the Parquet files of table ``name`` in ``folder``: one file, or a folder of files.
+
+    The path is given as a pattern that only this table matches. Patterns are resolved by the file
+    system that the path names, and unlike plain paths they may stand for a single file. Folders named
+    by column values are found from ``folder`` on down.
+    """
     schema = TABLE_DDL.get(name) or spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("basePath", folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = table_path(folder, name)
-    if os.path.isdir(single):
-        return reader.parquet(single)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols: list[str]) -> None:
