@@ -4,7 +4,8 @@ The query functions return what each job decides, lazily; the ``store_*``
 functions write the fact rows of the stored batches and then their ledger
 rows, so a reader never sees a batch before it is whole.  A run takes only
 the batches that the ledger does not commit yet: earlier ones keep their rows
-and their time, and the work follows what is new.
+and their time, and the work follows what is new.  ``payloads`` are read from
+``landing_dir`` if one is given, all other inputs from ``tables_dir``.
 """
 
 from __future__ import annotations
@@ -116,19 +117,21 @@ def collector_requests(spark: SparkSession, tables_dir: str, gateway: str = GATE
 
 # --- writers -------------------------------------------------------------------
 
-def _new_batches(spark: SparkSession, tables_dir: str, out_root: str, feed: str, *names: str) -> tuple[DataFrame, list[DataFrame]]:
+def _new_batches(
+    spark: SparkSession, tables_dir: str, landing_dir: str | None, out_root: str, feed: str, *names: str
+) -> tuple[DataFrame, list[DataFrame]]:
     """Committed (batch_id, data_hash) of a feed, and the named inputs: the landed ones without these batches."""
     committed = sinks.committed_hashes(prepare(spark), out_root, feed)
-    inputs = [
-        table if name == "asset_registry" else table.join(committed.select("batch_id"), "batch_id", "left_anti").select(table.columns)
-        for name, table in zip(names, _read(spark, tables_dir, *names))
-    ]
+    inputs = []
+    for name in names:
+        table = read_table(spark, landing_dir or tables_dir if name == "payloads" else tables_dir, name)
+        inputs.append(table if name == "asset_registry" else table.join(committed.select("batch_id"), "batch_id", "left_anti").select(table.columns))
     return committed, inputs
 
 
-def store_staking(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
+def store_staking(spark: SparkSession, tables_dir: str, out_root: str, created_at, landing_dir: str | None = None) -> DataFrame:
     """Write site_metrics and staking_assets rows of stored bifrost batches, then their ledger rows."""
-    committed, (payloads,) = _new_batches(spark, tables_dir, out_root, "bifrost", "payloads")
+    committed, (payloads,) = _new_batches(spark, tables_dir, landing_dir, out_root, "bifrost", "payloads")
     outcomes = ingest.staking_batches(payloads, committed)
     stored = outcomes.filter(F.col("outcome") == "stored")
     keep = stored.select("batch_id")
@@ -140,9 +143,9 @@ def store_staking(spark: SparkSession, tables_dir: str, out_root: str, created_a
     return outcomes
 
 
-def store_asset_yields(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
+def store_asset_yields(spark: SparkSession, tables_dir: str, out_root: str, created_at, landing_dir: str | None = None) -> DataFrame:
     """Write asset_yields rows and one ledger row per batch with rows; quarantine unusable APRs."""
-    _, (payloads, registry) = _new_batches(spark, tables_dir, out_root, "hydration", "payloads", "asset_registry")
+    _, (payloads, registry) = _new_batches(spark, tables_dir, landing_dir, out_root, "hydration", "payloads", "asset_registry")
     rows = ingest.asset_yield_rows(payloads, registry).withColumn("timestamp", utc_timestamp(created_at))
     quarantine = decode.farm_apr_quarantine(payloads)
     quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
@@ -153,9 +156,9 @@ def store_asset_yields(spark: SparkSession, tables_dir: str, out_root: str, crea
     return rows
 
 
-def store_prices(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
+def store_prices(spark: SparkSession, tables_dir: str, out_root: str, created_at, landing_dir: str | None = None) -> DataFrame:
     """Write stored price batches and their ledger rows; quarantine every row of rejected batches."""
-    committed, (payloads, registry) = _new_batches(spark, tables_dir, out_root, "hydration_price", "payloads", "asset_registry")
+    committed, (payloads, registry) = _new_batches(spark, tables_dir, landing_dir, out_root, "hydration_price", "payloads", "asset_registry")
     outcomes, rows = ingest.price_batches(payloads, registry, committed=committed)
     rejected = rows.join(outcomes.filter(F.col("outcome") == "rejected"), "batch_id", "left_semi").select(
         "batch_id", "asset_id", "symbol", "price_usdt",
@@ -175,9 +178,15 @@ def store_prices(spark: SparkSession, tables_dir: str, out_root: str, created_at
     return outcomes
 
 
-def store_pools(spark: SparkSession, tables_dir: str, out_root: str, created_at) -> DataFrame:
+def quarantined_prices(spark: SparkSession, out_root: str) -> DataFrame:
+    """The price rows set aside, without those of batches that a later reply let through."""
+    committed = sinks.committed_hashes(spark, out_root, "hydration_price").select("batch_id")
+    return spark.read.parquet(f"{out_root}/quarantine_prices").join(committed, "batch_id", "left_anti")
+
+
+def store_pools(spark: SparkSession, tables_dir: str, out_root: str, created_at, landing_dir: str | None = None) -> DataFrame:
     """Write pool_metrics rows and one ledger row per moonbeam batch with rows."""
-    _, (payloads, positions) = _new_batches(spark, tables_dir, out_root, "moonbeam", "payloads", "pool_positions")
+    _, (payloads, positions) = _new_batches(spark, tables_dir, landing_dir, out_root, "moonbeam", "payloads", "pool_positions")
     rows = ingest.pool_rows(payloads, positions).withColumn("timestamp", utc_timestamp(created_at))
     sinks.append_batch(sinks.stamp_batch(rows, created_at, [F.col("pool_id")]), out_root, "pool_metrics")
     sinks.commit_batch(rows.select("batch_id").distinct(), out_root, "moonbeam", "moonbeam", created_at)

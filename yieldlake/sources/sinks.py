@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from yieldlake.functions.numbers import finite_or_null
 from yieldlake.functions.text import utc_timestamp
-from yieldlake.schemas import TABLE_DDL
+from yieldlake.operators.audit import batch_prints
+from yieldlake.schemas import FACT_FEED, TABLE_DDL
 from yieldlake.sources.tables import WITHDRAWN, read_table, table_path
 
 
@@ -78,12 +79,29 @@ def committed_hashes(spark: SparkSession, table_root: str, feed: str) -> DataFra
 
 
 def commit_batch(batches: DataFrame, table_root: str, feed: str, chain: str, created_at) -> None:
-    """Write one ledger row per batch (status 'F', content hash or NULL), after the facts."""
+    """Write one ledger row per batch (status 'F', content hash or NULL), after the facts, and record what was committed."""
     data_hash = F.col("data_hash") if "data_hash" in batches.columns else F.lit(None).cast("string")
     write_ledger(batches.select(
         F.lit(feed).alias("feed"), "batch_id", F.lit(chain).alias("chain"), F.lit("F").alias("status"),
         data_hash.alias("data_hash"), utc_timestamp(created_at).alias("created_at"),
     ), table_root)
+    record_prints(batches.sparkSession, table_root, feed)
+
+
+def record_prints(spark: SparkSession, table_root: str, feed: str, again: DataFrame | None = None) -> None:
+    """Record a print of each fact table for the feed's committed batches that have none, and for those to do ``again``.
+
+    Prints are taken from the stored rows.  A run that broke off before this
+    step is made up for by the next one.
+    """
+    committed = stored_table(spark, table_root, "batch_ledger").filter((F.col("feed") == feed) & (F.col("status") != WITHDRAWN))
+    for name in [table for table, own in FACT_FEED.items() if own == feed]:
+        known = stored_table(spark, table_root, "batch_prints").filter(F.col("table_name") == name)
+        if again is not None:
+            known = known.join(again, "batch_id", "left_anti")
+        wanted = committed.join(known, "batch_id", "left_anti").select("batch_id")
+        rows = stored_table(spark, table_root, name).join(wanted, "batch_id", "left_semi")
+        _overwrite_partitions(batch_prints(rows).withColumn("table_name", F.lit(name)), table_path(table_root, "batch_prints"), ["table_name", "batch_id"])
 
 
 def write_ledger(rows: DataFrame, table_root: str) -> None:

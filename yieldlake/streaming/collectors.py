@@ -178,6 +178,8 @@ def collector_handler(spark: SparkSession, state_root: str, registry: DataFrame,
         sinks.write_ledger(verdicts.select(
             F.col("collector").alias("feed"), "batch_id", chain[F.col("collector")].alias("chain"), "status",
             "data_hash", "created_at"), facts_root)
+        for collector in collectors:
+            sinks.record_prints(spark, facts_root, collector, stored.filter(F.col("collector") == collector).select("batch_id"))
 
     return handle
 
