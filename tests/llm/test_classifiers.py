@@ -74,3 +74,12 @@ def test_codewords_are_far_apart():
         distances = (codes[:, None] != codes[None]).sum(axis=2) + 1000 * np.eye(languages, dtype=int)
         assert distances.min() >= (1 if languages == 2 else 2)
     assert codewords(1).shape == (1, 0)
+
+
+def test_texts_without_letters_have_no_language():
+    import numpy as np
+
+    from yieldlake.llm.language_id import BITS, Model
+
+    model = Model(["de", "en"], np.array([[1], [-1]]), np.zeros((2**BITS, 1)), np.ones(1))
+    assert [model.predict(t)[0] for t in ("10 ½ % ²", "", None, "½ a")] == ["und", "und", "und", "de"]

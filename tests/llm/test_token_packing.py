@@ -45,3 +45,17 @@ def test_all_tokens_come_back(odd_docs, no_docs, monkeypatch, window):
     want = {r.doc_id: tokenizer.encode(r.text).tolist() for r in docs.collect()}
     assert {key: [t for part in sorted(parts) for t in parts[part]] for key, parts in texts.items()} == want
     assert pack_tokens(no_docs, tokenizer).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_long_runs_of_one_character(monkeypatch):
+    tokenizer = vocabulary_file()
+    texts = [f"a {c * 30_000}{end}" for c in (" ", "\n", "\t", "　", "\x1c", " \n") for end in ("", "b", " b", " b", "1", "!")]
+    whole = [tokenizer.encode(t).tolist() for t in texts]
+    monkeypatch.setattr(token_packing, "LONG_SPACE", token_packing.re.compile(token_packing.LONG_SPACE.pattern.replace("50000", "10000")))
+    assert [tokenizer.encode(t).tolist() for t in texts] == whole
+    monkeypatch.undo()
+    pieces = {rank: token for token, rank in tokenizer.ranks.items()}
+    for c in (" ", "\n", "　", "a", "1", "!", "\x1c", "漢"):
+        text = f"x{c * 1_000_000}y"
+        assert b"".join(pieces[i] for i in tokenizer.encode(text).tolist()[:-1]) == text.encode()

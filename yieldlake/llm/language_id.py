@@ -9,7 +9,6 @@ ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,6 @@ EPOCHS, RATE = 4, 200.0
 #: The best language is ambiguous if its probability is below this.
 CLEAR = 0.6
 
-LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
@@ -60,8 +58,8 @@ class Model:
     trust: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """(language, probability, ambiguous); ``und`` for texts without a letter."""
-        if not text or not self.languages or not LETTER.search(text):
+        """(language, probability, ambiguous); ``und`` for texts without a letter. Ties go to the language first in order."""
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return "und", 0.0, True
         margins = self.weights[letter_grams(text.encode())].mean(axis=0)
         cost = np.log1p(np.exp(-self.codes * margins)) @ self.trust

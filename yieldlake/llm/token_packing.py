@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,10 @@ LENGTH, WINDOW_TOKENS = 2048, 4_000_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that is too long for the pattern matcher, up to the last character before a word.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}(?!\S)")
+
+
 class Capacities:
     """Open sequences by their free capacity, as a segment tree over all capacities."""
 
@@ -85,7 +90,11 @@ class Tokenizer:
         """The ids of a text and the end id, which no text can contain."""
         if self.encoder is None:
             self.encoder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
-        return np.array([*self.encoder.encode_ordinary(text or ""), self.end], "<u2")
+        ids, at, text = [], 0, text or ""
+        for space in LONG_SPACE.finditer(text):  # a piece of its own under SPLIT too
+            ids += self.encoder.encode_ordinary(text[at:space.start()]) + self.encoder._encode_single_piece(space[0])
+            at = space.end()
+        return np.array([*ids, *self.encoder.encode_ordinary(text[at:]), self.end], "<u2")
 
 
 def vocabulary_file(folder: str | None = None) -> Tokenizer:
@@ -117,7 +126,8 @@ def pack_tokens(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", key:
     with each segment. ``cumulative`` holds the segment borders, from 0 to the number of tokens in
     use, and ``keys`` and ``parts`` say which part of which text each segment is. The parts of a
     text, in order, are all its tokens and one end token; null and empty texts have that alone.
-    Keys may be null or repeat. Without texts there are no sequences.
+    Keys may be null or repeat. Without texts there are no sequences. Texts may be of any length and
+    hold any run of characters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     keys = docs.schema[key].dataType
