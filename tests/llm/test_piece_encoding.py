@@ -8,6 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.conftest import TEXTS
+from yieldlake.llm import piece_encoding
 from yieldlake.llm.piece_encoding import (
     BEST, UNKNOWN, Vocabulary, decode_pieces, edited, encode_pieces, model_file,
 )
@@ -62,3 +64,13 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     for r in decode_pieces(encoded, model, into="back").collect():
         assert r.back == (r.text or "") and bool(r.ids) == bool(r.text)
     assert encode_pieces(no_docs, model).count() == 0
+
+
+def test_paths_of_many_words_equal_those_of_one(vocabulary, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "TOGETHER", 7)
+    words = sorted({w for t in TEXTS if t for w in piece_encoding.WORD.findall(t[:3000])})
+    paths = vocabulary.paths(words)
+    for i, word in enumerate(words):
+        score, ids, gap = vocabulary.best_path(word)
+        own = paths.ids[paths.start[i]:paths.start[i] + paths.size[i]].tolist()
+        assert (paths.score[i], tuple(own), paths.gap[i]) == (score, ids, gap)

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from functools import cached_property
-from heapq import heappop, heappush, nsmallest
-from itertools import chain, product
+from heapq import heappop, heappush
+from itertools import chain, count, product
 from math import inf, log
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +27,14 @@ from sentencepiece import SentencePieceProcessor
 
 from yieldlake.llm.common import packed, read_table, unpacked
 
-#: Segmentations returned per text, and words that a worker remembers.
-BEST, REMEMBERED = 3, 400_000
+#: Segmentations returned per text.
+BEST = 3
+#: Words whose best paths are found together, and their characters at most.
+TOGETHER, SHORT = 20_000, 40
 #: What a character outside the vocabulary scores; it becomes its UTF-8 bytes.
 UNKNOWN = -40.0
+#: Stand for such a character, and for no piece at all, where pieces are numbers.
+UNKNOWN_PIECE, NO_PIECE = -1, -2
 
 #: A word with the spaces before it, spaces at the end of a line, or line ends.
 WORD = re.compile(r" *[^ \n]+| +|\n+")
@@ -36,9 +43,22 @@ SPACE = "▁"
 EDIT = "array<struct<first: int, last: int, ids: array<int>>>"
 ENCODED = f"struct<ids: array<int>, score: double, others: array<struct<score: double, edits: {EDIT}>>>"
 
+OTHER = pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([
+    ("first", pa.int32()), ("last", pa.int32()), ("ids", pa.list_(pa.int32()))])))])
+
 Path = tuple[float, tuple[int, ...]]
 
 
+class Paths(NamedTuple):
+    """Best paths of words: scores, distances of the second best, and where the ids of each are among ``ids``."""
+
+    score: np.ndarray
+    gap: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    ids: np.ndarray
+
+
 class Vocabulary:
     """Pieces with their ids and log probabilities.
 
@@ -65,19 +85,87 @@ class Vocabulary:
         self.bytes_of = {i: t.encode() for i, t in texts.items()} | {i: bytes([b]) for b, i in self.byte_ids.items()}
 
     @cached_property
-    def remembered(self) -> list[dict[str, tuple[float, tuple[int, ...], float]]]:
-        """Paths of words seen lately, and those of words seen before them."""
-        return [{}, {}]
-
-    def path(self, word: str) -> tuple[float, tuple[int, ...], float]:
-        """``best_path``, looked up where possible; words that keep occurring stay remembered."""
-        recent, earlier = self.remembered
-        found = recent.get(word)
-        if found is None:
-            found = recent[word] = earlier.get(word) or self.best_path(word)
-            if len(recent) > REMEMBERED // 2:
-                self.remembered[:] = {}, recent
-        return found
+    def edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tree as arrays: sorted (node, character) keys with the node below, and each node's piece and its score."""
+        below, ids, scores = [], [-1], [np.nan]
+        waiting = [("", 0, self.tree)]
+        while waiting:
+            prefix, number, (_, children) = waiting.pop()
+            for character, child in children.items():
+                piece = self.pieces.get(prefix + character)
+                below.append((number << 21 | ord(character), len(ids)))
+                waiting.append((prefix + character, len(ids), child))
+                ids.append(piece[0] if piece else -1)
+                scores.append(piece[1] if piece else np.nan)
+        keys, nodes = np.array(sorted(below)).T
+        return keys, nodes, np.array(ids), np.array(scores)
+
+    def best_paths(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``best_path`` of many short words, one character of all of them at a time.
+
+        Returns the scores, the distances of the second best, and a row of ids for each word, in
+        which NO_PIECE fills the gaps.
+        """
+        keys, nodes, ids, scores = self.edges
+        sizes = np.array([len(w) for w in words])
+        width = int(sizes.max())
+        letters = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, width).astype(np.int64)
+        shape = len(words), width + 1
+        best, second = np.full(shape, -inf), np.full(shape, -inf)
+        back, piece = np.zeros(shape, np.int64), np.full(shape, UNKNOWN_PIECE)
+        best[:, 0] = 0
+
+        def arrive(rows: np.ndarray, start: int, end: int, score: np.ndarray | float, own: np.ndarray | int) -> None:
+            """Takes the edges from ``start`` to ``end`` into account, which have these scores and pieces."""
+            total, old = best[rows, start] + score, best[rows, end]
+            runner_up = np.maximum(second[rows, end], second[rows, start] + score)
+            second[rows, end] = np.maximum(runner_up, np.minimum(total, old))
+            better = total > old
+            best[rows, end] = np.maximum(total, old)
+            back[rows[better], end] = start
+            piece[rows[better], end] = own[better] if isinstance(own, np.ndarray) else own
+
+        for start in range(width):
+            rows = np.flatnonzero(sizes > start)
+            node, unknown = np.zeros(len(rows), np.int64), rows
+            for end in range(start + 1, min(width, start + self.longest) + 1):
+                wanted = node << 21 | letters[rows, end - 1]
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                found = keys[at] == wanted
+                rows, node = rows[found], nodes[at[found]]
+                if not len(rows):
+                    break
+                ends = ids[node] >= 0
+                arrive(rows[ends], start, end, scores[node[ends]], ids[node[ends]])
+                if end == start + 1:
+                    unknown = np.setdiff1d(unknown, rows[ends], assume_unique=True)
+            arrive(unknown, start, start + 1, UNKNOWN, UNKNOWN_PIECE)
+        rows, steps, at = np.arange(len(words)), [], sizes
+        while at.any():  # position 0 leads back to itself, without a piece
+            steps.append(np.where(at > 0, piece[rows, at], NO_PIECE))
+            at = back[rows, at]
+        return best[rows, sizes], best[rows, sizes] - second[rows, sizes], np.array(steps[::-1]).T
+
+    def paths(self, words: list[str]) -> Paths:
+        """The best paths of distinct words, by their number."""
+        score, gap, start, size = np.zeros(len(words)), np.zeros(len(words)), *np.zeros((2, len(words)), np.int64)
+        order = np.argsort(list(map(len, words)), kind="stable").tolist()
+        short = [i for i in order if len(words[i]) <= SHORT]
+        alone, ids, held = order[len(short):], [], 0
+        for at in range(0, len(short), TOGETHER):
+            own = np.array(short[at:at + TOGETHER])
+            score[own], gap[own], found = self.best_paths([words[i] for i in short[at:at + TOGETHER]])
+            alone += own[(found == UNKNOWN_PIECE).any(axis=1)].tolist()  # some characters become bytes
+            size[own] = (found != NO_PIECE).sum(axis=1)
+            start[own] = held + np.cumsum(size[own]) - size[own]
+            ids.append(found[found != NO_PIECE])
+            held += len(ids[-1])
+        for i in alone:
+            score[i], found, gap[i] = self.best_path(words[i])
+            start[i], size[i] = held, len(found)
+            ids.append(np.array(found, np.int64))
+            held += len(found)
+        return Paths(score, gap, start, size, np.concatenate([np.zeros(0, np.int64), *ids]))
 
     def unknown(self, character: str) -> tuple[int, ...]:
         return tuple(self.byte_ids[b] for b in character.encode())
@@ -155,35 +243,65 @@ class Vocabulary:
                 heappush(queue, (-(total + best[start]), made, start, total, (own, path)))
         return found
 
-    def encode(self, text: str | None) -> dict:
-        """Ids of the best segmentation, and how the next best differ from it.
+    def encode_all(self, texts: list[str | None]) -> pa.StructArray:
+        """Ids of the best segmentation of each text, its score, and how the next best differ from it."""
+        words = [WORD.findall(" " + text) if text else [] for text in texts]
+        number: dict[str, int] = defaultdict(count().__next__)
+        every = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64)
+        known = self.paths(list(number))
+        counts = np.array(list(map(len, words)), np.int64)
+        size, gaps = known.size[every], known.gap[every]
+        first = np.concatenate([[0], np.cumsum(size)])  # where the ids of each word begin among those of all texts
+        ids = known.ids[np.arange(first[-1]) + np.repeat(known.start[every] - first[:-1], size)]
+        ends = np.cumsum(counts)
+        scores = np.bincount(np.repeat(np.arange(len(texts)), counts), known.score[every], len(texts))
+        others = [
+            self.next_best(own, score, gaps[end - len(own):end], first[end - len(own):end + 1]) if own else []
+            for own, score, end in zip(words, scores.tolist(), ends.tolist())]
+        borders = np.concatenate([[0], first[ends]]).astype(np.int32)
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(borders, ids.astype(np.int32)), pa.array(scores), pa.array(others, pa.list_(OTHER))], ["ids", "score", "others"])
+
+    def next_best(self, words: list[str], score: float, gaps: np.ndarray, first: np.ndarray) -> list[dict]:
+        """The segmentations of a text after the best one.
 
         The ``BEST - 1`` next best together change at most that many words, the
         ones whose second best is closest, so only those are combined.
         """
-        words = WORD.findall(" " + text) if text else []
-        paths = list(map(self.path, words))
-        gaps = [gap for _, _, gap in paths]
-        score = sum(path[0] for path in paths)
-        ways = {}
-        for i in nsmallest(BEST - 1, range(len(gaps)), key=gaps.__getitem__):
+        ways, gaps = {}, gaps.copy()
+        for _ in range(min(BEST - 1, len(words))):
+            i = int(gaps.argmin())
             if gaps[i] < inf:
-                own = paths[i]
-                ways[i] = [own[:2], *[p for p in self.segmentations(words[i]) if p[1] != own[1]][:BEST - 1]]
+                ways[i] = self.segmentations(words[i])
+                gaps[i] = inf
         changes = sorted(
             (sum(way[0][0] - way[k][0] for way, k in zip(ways.values(), choice)), choice)
             for choice in product(*[range(len(way)) for way in ways.values()]))[1:BEST]
-        first = {i: sum(len(path[1]) for path in paths[:i]) for i in ways}
-        others = [{"score": score - cost, "edits": [
-            {"first": first[i], "last": first[i] + len(ways[i][0][1]), "ids": ways[i][k][1]}
+        return [{"score": score - cost, "edits": [
+            {"first": int(first[i] - first[0]), "last": int(first[i + 1] - first[0]), "ids": ways[i][k][1]}
             for i, k in sorted(zip(ways, choice)) if k]} for cost, choice in changes]
-        return {"ids": list(chain.from_iterable([path[1] for path in paths])), "score": score, "others": others}
+
+    def encode(self, text: str | None) -> dict:
+        return self.encode_all([text])[0].as_py()
+
+    @cached_property
+    def texts(self) -> np.ndarray:
+        """The bytes of each id, and none for the id after the last."""
+        texts = np.full(max(self.bytes_of) + 2, b"", object)
+        for i, text in self.bytes_of.items():
+            texts[i] = text
+        return texts
+
+    def decode_all(self, lists: pa.ListArray) -> list[str | None]:
+        """The texts of lists of ids; ids of control pieces stand for nothing."""
+        borders = lists.offsets.to_numpy()
+        ids = lists.values.to_numpy(zero_copy_only=False)
+        pieces = self.texts[np.where((ids >= 0) & (ids < len(self.texts)), ids, len(self.texts) - 1).astype(np.int64)].tolist()
+        return [b"".join(pieces[i:j])[1:].decode(errors="replace") if there else None
+                for i, j, there in zip(borders[:-1].tolist(), borders[1:].tolist(), lists.is_valid().to_pylist())]
 
     def decode(self, ids: list[int] | None) -> str | None:
-        """The text of ids; ids of control pieces stand for nothing."""
-        if ids is None:
-            return None
-        return b"".join(self.bytes_of.get(i, b"") for i in ids)[1:].decode(errors="replace")
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0]
 
 
 def edited(ids: list[int], edits: list[dict]) -> list[int]:
@@ -204,14 +322,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
 
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        edit = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("ids", pa.list_(pa.int32()))])
-        other = pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))])
-        found = [vocabulary.value.encode(t) for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays([
-            pa.array([f["ids"] for f in found], pa.list_(pa.int32())),
-            pa.array([f["score"] for f in found], pa.float64()),
-            pa.array([f["others"] for f in found], pa.list_(other)),
-        ], ["ids", "score", "others"])
+        return vocabulary.value.encode_all(texts.to_pylist())
 
     encoded = packed(docs, text=F.col(text)).select("row", encode("text").alias("found")).select("row", "found.*")
     return unpacked(encoded, docs, ["ids", "score", "others"])
@@ -223,7 +334,7 @@ def decode_pieces(docs: DataFrame, model: bytes, ids: str = "ids", into: str = "
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array(map(vocabulary.value.decode, lists.to_pylist()), pa.string())
+        return pa.array(vocabulary.value.decode_all(lists), pa.string())
 
     return unpacked(packed(docs, ids=F.col(ids)).select("row", decode("ids").alias(into)), docs, [into])
 
