@@ -1,14 +1,19 @@
 """Finds licence notices in texts with a positional index of licence words.
 
-The notices are indexed by word: each posting says in which notice a word stands, and where. All
-indexed words that a text holds are looked up; every posting proposes a place where the notice
-would begin. A notice counts if enough of its words stand at their places from there, and its key
-phrase does word for word. Everything runs inside the rows: nothing is shuffled, and texts without
-an indexed word cost one comparison with the index.
+Each notice is indexed by its rarest words, those with the highest inverse document frequency among
+all notices: a posting says in which notice a word stands, and where. The indexed words that a text
+holds are looked up, and every posting proposes a place where the notice would begin. A notice counts
+if enough of its words stand at their places from there, and its key phrase does word for word. So
+many words of each notice are indexed that a notice that counts must have one of them in place.
+Everything runs inside the rows: nothing is shuffled, and texts without an indexed word cost one
+comparison with the index.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +29,25 @@ PHRASES = {
 
 #: Licence notices: (label, wording, key phrase that must stand in it word for word).
 NOTICES = [
+    ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation",
+     "gnu affero general public license"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     ("apache-2.0", "you may not use this file except in compliance with the license", "in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "source and binary forms"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
      "creative commons attribution 4 0"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights",
+     "waived all copyright"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
      "gnu general public license"),
+    ("gpl-2.0", "licensed under the gnu general public license version 2", "public license version 2"),
     ("gpl-3.0", "licensed under the gnu general public license version 3", "public license version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", "distribute this software"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+     "gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
      "granted free of charge"),
     ("mit", "released under the mit license", "mit license"),
@@ -43,8 +55,6 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
 
-#: Shorter words are not indexed, being too common in any prose. No notice counts without a longer one.
-SHORTEST = 5
 #: Share of a notice's words that must stand at their places.
 MATCH = 0.8
 
@@ -52,9 +62,16 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RESULTS = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
 
-def indexed_words() -> list[str]:
-    """The words of all notices that have postings."""
-    return sorted({w for _, notice, _ in NOTICES for w in notice.split() if len(w) >= SHORTEST})
+def postings() -> list[tuple[str, int, int]]:
+    """(word, notice, place) of the rarest words of each notice, one more than it may lack."""
+    holding = Counter(word for _, wording, _ in NOTICES for word in set(wording.split()))
+    rarity = {word: log(len(NOTICES) / n) for word, n in holding.items()}
+    found = []
+    for notice, (_, wording, _) in enumerate(NOTICES):
+        words = wording.split()
+        order = sorted(range(len(words)), key=lambda at: (-rarity[words[at]], -len(words[at]), at))
+        found += [(words[at], notice, at) for at in order[:int((1 - MATCH) * len(words) + 1e-9) + 1]]
+    return found
 
 
 def strings(values: list[str]) -> Column:
@@ -81,10 +98,7 @@ def phrase_places(words: Column) -> Column:
 
 def notice_matches(words: Column, lookups: Column) -> Column:
     """(label, share, verified) for every place that a looked-up word proposes for a notice."""
-    postings = F.array(*[
-        F.struct(F.lit(word).alias("word"), F.lit(n).alias("notice"), F.lit(at).alias("at"))
-        for n, (_, notice, _) in enumerate(NOTICES) for at, word in enumerate(notice.split()) if len(word) >= SHORTEST
-    ])
+    index = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(n).alias("notice"), F.lit(at).alias("at")) for word, n, at in postings()])
 
     def notice(column: Column) -> tuple[Column, Column, Column, Column]:
         texts = F.array(*[strings(wording.split()) for _, wording, _ in NOTICES])
@@ -98,7 +112,7 @@ def notice_matches(words: Column, lookups: Column) -> Column:
         lambda o: o.isNotNull())
     # A place is one number, start * 256 + notice: distinct numbers are found by hashing, structs pair by pair.
     proposed = F.array_distinct(F.flatten(F.transform(occurring, lambda o: F.transform(
-        F.filter(postings, lambda p: p["word"] == o["word"]),
+        F.filter(index, lambda p: p["word"] == o["word"]),
         lambda p: (o["at"] - p["at"]).cast("long") * 256 + p["notice"]))))
 
     def judged(place: Column) -> Column:
@@ -128,7 +142,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     none = F.array().cast("array<string>")
     found = (
         packed(docs, text=F.col(text)).select("row", words.alias("words"))
-        .withColumn("lookups", F.array_intersect(strings(indexed_words()), F.col("words")))
+        .withColumn("lookups", F.array_intersect(strings(sorted({word for word, _, _ in postings()})), F.col("words")))
         .withColumn("places", F.when(
             F.array_contains("words", "license") | F.array_contains("words", "cc"), phrase_places(F.col("words"))))
         .withColumn("matches", F.when(F.size("lookups") > 0, notice_matches(F.col("words"), F.col("lookups"))))
