@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from yieldlake.plans import ingest
 from yieldlake.plans.current import unified_rows
+from yieldlake.plans.runs import store_run_report
 from yieldlake.schemas import FACT_TABLES
 from yieldlake.session import prepare
 from yieldlake.sources import sinks
@@ -65,6 +66,7 @@ def refresh_yields(
     prepare(spark)
     sinks.append_landing((send or (lambda asked: fetch_payloads(asked, HttpTransport())))(requests), out_root)
     store_landed(spark, tables_dir, out_root, F.timestamp_seconds("batch_id") if created_at is None else created_at)
+    store_run_report(spark, tables_dir, out_root, landing_dir=out_root)
     store = combined_store(spark, tables_dir, out_root)
     newest = store.ledger.agg(F.date_format(F.max("created_at"), "yyyy-MM-dd HH:mm:ss")).first()[0]
     unified = unified_rows(store)

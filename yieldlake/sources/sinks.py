@@ -62,6 +62,11 @@ def replace_batches(rows: DataFrame, table_root: str, name: str) -> None:
     _overwrite_partitions(rows, table_path(table_root, name), ["batch_id"])
 
 
+def replace_runs(rows: DataFrame, table_root: str, name: str) -> None:
+    """Write a table with a row per collector run, replacing the runs present in ``rows`` and no others."""
+    _overwrite_partitions(rows, table_path(table_root, name), ["collector", "batch_id"])
+
+
 def stored_table(spark: SparkSession, table_root: str, name: str) -> DataFrame:
     """A stored table, or no rows before its first write."""
     try:
