@@ -15,9 +15,9 @@ PRINT = ["rows", "sum1", "sum2"]
 
 
 def batch_prints(rows: DataFrame) -> DataFrame:
-    """(batch_id, rows, sum1, sum2) of each batch of a table."""
+    """(batch_id, rows, sum1, sum2) of each batch of a table, whatever the order of its columns."""
     # A NULL leaves a running hash as it is, so it is told by a flag of its own.
-    values = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
+    values = [part for name in sorted(rows.columns) for part in (F.col(name), F.col(name).isNull())]
     sums = [F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(38,0)")).alias(f"sum{salt}") for salt in (1, 2)]
     return rows.groupBy("batch_id").agg(F.count("*").alias("rows"), *sums)
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.operators.audit import batch_prints, changed_batches
+from yieldlake.operators.audit import PRINT, batch_prints, changed_batches
 from yieldlake.schemas import FACT_TABLES
 from yieldlake.sources.sinks import stored_table
 
@@ -22,4 +22,6 @@ def changed_tables(recorded: DataFrame, tables: dict[str, DataFrame]) -> DataFra
 
 def audit_stored_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches of the tables under ``tables_dir`` that were changed, lost or doubled since they were committed."""
-    return changed_tables(stored_table(spark, tables_dir, "batch_prints"), {name: stored_table(spark, tables_dir, name) for name in FACT_TABLES})
+    newest = stored_table(spark, tables_dir, "batch_prints").groupBy("table_name", "batch_id").agg(
+        F.max_by(F.struct(*PRINT), "recorded_at").alias("w")).select("table_name", "batch_id", "w.*")
+    return changed_tables(newest, {name: stored_table(spark, tables_dir, name) for name in FACT_TABLES})

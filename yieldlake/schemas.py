@@ -127,6 +127,6 @@ TABLE_DDL = {
         "feed STRING, key STRING, page INT, batch_id BIGINT, fetched_at TIMESTAMP, landed_at TIMESTAMP, status INT, body STRING"
     ),
     "token_prices": "batch_id BIGINT, row_seq INT, token_id STRING, price_usd DOUBLE",
-    "batch_prints": "table_name STRING, batch_id BIGINT, rows BIGINT, sum1 DECIMAL(38,0), sum2 DECIMAL(38,0)",
+    "batch_prints": "table_name STRING, batch_id BIGINT, rows BIGINT, sum1 DECIMAL(38,0), sum2 DECIMAL(38,0), recorded_at TIMESTAMP",
     "batch_ledger": "feed STRING, batch_id BIGINT, chain STRING, status STRING, data_hash STRING, created_at TIMESTAMP",
 }

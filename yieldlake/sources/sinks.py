@@ -96,8 +96,8 @@ def commit_batch(batches: DataFrame, table_root: str, feed: str, chain: str, cre
 def record_prints(spark: SparkSession, table_root: str, feed: str, again: DataFrame | None = None) -> None:
     """Record a print of each fact table for the feed's committed batches that have none, and for those to do ``again``.
 
-    Prints are taken from the stored rows.  A run that broke off before this
-    step is made up for by the next one.
+    Prints are taken from the stored rows, and the newest of a batch counts.  A
+    run that broke off before this step is made up for by the next one.
     """
     committed = stored_table(spark, table_root, "batch_ledger").filter((F.col("feed") == feed) & (F.col("status") != WITHDRAWN))
     for name in [table for table, own in FACT_FEED.items() if own == feed]:
@@ -106,7 +106,8 @@ def record_prints(spark: SparkSession, table_root: str, feed: str, again: DataFr
             known = known.join(again, "batch_id", "left_anti")
         wanted = committed.join(known, "batch_id", "left_anti").select("batch_id")
         rows = stored_table(spark, table_root, name).join(wanted, "batch_id", "left_semi")
-        _overwrite_partitions(batch_prints(rows).withColumn("table_name", F.lit(name)), table_path(table_root, "batch_prints"), ["table_name", "batch_id"])
+        prints = batch_prints(rows).withColumns({"table_name": F.lit(name), "recorded_at": F.current_timestamp()})
+        prints.coalesce(1).write.mode("append").parquet(table_path(table_root, "batch_prints"))
 
 
 def write_ledger(rows: DataFrame, table_root: str) -> None:
