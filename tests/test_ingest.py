@@ -171,3 +171,28 @@ def test_a_later_error_does_not_undo_a_price_list(spark):
     outcomes, prices = ingest.price_batches(landing(spark, rows), registry)
     assert {r.batch_id: (r.outcome, r.kept_rows) for r in outcomes.collect()} == {1_748_736_000: ("stored", 1), 1_748_739_600: ("failed", 0)}
     assert [r.price_usdt for r in prices.collect()] == [6.5]
+
+
+def test_many_batches_fill_few_files_and_the_newest_write_counts(spark, scratch_dir):
+    from pathlib import Path
+
+    from yieldlake.sources import sinks
+    from yieldlake.sources.tables import read_table
+
+    first = 1_748_736_000
+    rows = spark.range(200).select(
+        (first + F.col("id") * 3600).alias("batch_id"), F.lit("5").alias("asset_id"), F.lit("DOT").alias("symbol"), F.lit(1.0).alias("price_usdt"))
+    replies = rows.select(
+        F.lit("quotes").alias("feed"), F.lit(None).cast("string").alias("key"), "batch_id", F.current_timestamp().alias("fetched_at"),
+        F.current_timestamp().alias("landed_at"), F.lit(200).alias("status"), F.lit("[]").alias("body"))
+    stamp = "2025-07-01 00:00:00"
+    sinks.append_landing(replies, scratch_dir)
+    sinks.append_batch(sinks.stamp_batch(rows, stamp), scratch_dir, "asset_prices")
+    sinks.commit_batch(rows.select("batch_id"), scratch_dir, "hydration_price", "hydration", stamp)
+    assert len(list(Path(scratch_dir).rglob("*.parquet/**/part-*.parquet"))) < 50
+    again = rows.filter(F.col("batch_id") == first).withColumn("price_usdt", F.lit(2.0))
+    sinks.append_batch(sinks.stamp_batch(again, stamp), scratch_dir, "asset_prices")
+    sinks.append_landing(replies, scratch_dir)
+    prices = read_table(spark, scratch_dir, "asset_prices")
+    assert prices.groupBy("price_usdt").count().orderBy("price_usdt").collect() == [(1.0, 199), (2.0, 1)]
+    assert read_table(spark, scratch_dir, "payloads").count() == 200
