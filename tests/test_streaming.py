@@ -191,3 +191,19 @@ def test_streams_read_files_and_folders_by_path_or_uri(spark, tiny_dir, scratch_
     for folder in folders.values():
         for scheme in ("", "file://"):
             assert sorted(map(tuple, freshness.stream_feed_freshness(spark, scheme + folder).collect())) == want
+
+
+def parquet_files(folder):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+
+
+def test_reserves_of_many_batches_fill_few_files(spark, scratch_dir):
+    """Made-up positions: one in each of 300 batches."""
+    source, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    spark.range(300).selectExpr(
+        "1748736000 + id * 3600 AS batch_id", "'0xa' AS pool_id", "'1' AS position_id", "-100 AS tick_lower", "100 AS tick_upper",
+        "'1000' AS liquidity", "0 AS pool_tick", "'79228162514264337593543950336' AS pool_sqrt_price", "6 AS token0_decimals",
+        "6 AS token1_decimals", "current_timestamp() AS fetched_at").write.parquet(f"{source}/pool_positions.parquet")
+    reserves.run_stream_pool_reserves(spark, source, state)
+    assert reserves.read_stream_reserves(spark, state).count() == 300
+    assert parquet_files(state) < 60

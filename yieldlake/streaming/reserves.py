@@ -1,10 +1,10 @@
 """Pool reserves maintained continuously as position rows arrive.
 
-Each micro-batch lands its position rows (partitioned by batch id), then
-recomputes the reserves of exactly the batches it touched from everything
-landed for them so far, replacing their output partitions.  Late rows and
-redelivered copies therefore always end up counted once, and the result does
-not depend on how the input was split into micro-batches.
+Each micro-batch lands its position rows, then recomputes the reserves of
+exactly the batches it touched from everything landed for them so far.  Of each
+batch the reserves of the last micro-batch that touched it count.  Late rows
+and redelivered copies therefore always end up counted once, and the result
+does not depend on how the input was split into micro-batches.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldlake.operators import pools
 from yieldlake.session import prepare, scratch_path
+from yieldlake.sources.tables import newest
 from yieldlake.streaming.sources import (
     landed_rows,
-    overwrite_partitions,
     read_landed_stream,
     run_micro_batches,
     touched_batches,
@@ -33,7 +33,7 @@ def reserves_handler(spark: SparkSession, state_root: str):
         write_epoch(batch, landed, epoch_id, ["batch_id"])
         touched = touched_batches(batch, state_root, epoch_id)
         reserves = pools.pool_reserves(landed_rows(spark, landed, batch.schema, touched))
-        overwrite_partitions(reserves, output, ["batch_id"])
+        write_epoch(reserves, output, epoch_id, [])
 
     return handle
 
@@ -45,7 +45,7 @@ def run_stream_pool_reserves(spark: SparkSession, source_dir: str, state_root: s
 
 
 def read_stream_reserves(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(f"{state_root}/reserves").select(
+    return newest(spark.read.parquet(f"{state_root}/reserves"), ["batch_id"], "epoch").select(
         "batch_id", "pool_id", "positions", "amount_token0", "amount_token1"
     )
 

@@ -2,9 +2,10 @@
 
 A landed table is a folder of Parquet files; new files are picked up in
 arrival order.  Every streaming job here uses ``foreachBatch`` with
-checkpointed progress; work done inside a micro-batch is written with
-dynamic partition overwrite, so a replayed micro-batch after a failure or a
-restart rewrites the same files instead of adding rows.
+checkpointed progress; what a micro-batch writes goes to a folder of its own,
+so a replayed micro-batch after a failure or a restart rewrites the same files
+instead of adding rows, and the number of files does not depend on how many
+batch ids it brings.
 """
 
 from __future__ import annotations
@@ -34,13 +35,18 @@ def read_landed_stream(spark: SparkSession, folder: str, name: str, max_files_pe
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols: list[str]) -> None:
-    """Land one micro-batch's rows; a replay of the same epoch replaces them."""
+def write_epoch(df: DataFrame, path: str, epoch_id: int, order: list[str]) -> None:
+    """Write one micro-batch's rows; a replay of the same epoch replaces them.
+
+    Files are ordered by the columns ``order``, so that readers of a range of
+    them skip the rest.
+    """
     (
-        df.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        (df.sortWithinPartitions(*order) if order else df)
+        .withColumn("epoch", F.lit(epoch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols, "epoch")
+        .partitionBy("epoch")
         .parquet(path)
     )
 
@@ -48,9 +54,8 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols: list[st
 def touched_batches(batch: DataFrame, state_root: str, epoch_id: int) -> DataFrame:
     """The distinct batch ids of a micro-batch, as a table of its own.
 
-    The ids are written and read back, so the reads below know how many there
-    are: joins with landed history then prune its partitions at run time when
-    the ids are few, and shuffle when a backfill brings very many.
+    The ids are written and read back, so the joins below know how many there
+    are: few are broadcast, and very many of a backfill are shuffled.
     """
     path = f"{state_root}/touched"
     write_epoch(batch.select("batch_id").distinct().coalesce(1), path, epoch_id, [])
@@ -59,18 +64,18 @@ def touched_batches(batch: DataFrame, state_root: str, epoch_id: int) -> DataFra
 
 
 def landed_rows(spark: SparkSession, path: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
-    """Everything landed so far under ``path`` for the touched batch ids; nothing before the first rows."""
+    """Everything landed so far under ``path`` for the touched batch ids; nothing before the first rows.
+
+    Files without ids between the first and the last touched one are skipped.
+    """
     try:
         landed = spark.read.schema(T.StructType([*schema, T.StructField("epoch", T.LongType())])).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return landed.drop("epoch").join(touched, "batch_id", "left_semi").select(*schema.fieldNames())
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    first, last = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return landed.drop("epoch").filter(F.col("batch_id").between(first, last)).join(touched, "batch_id", "left_semi").select(*schema.fieldNames())
 
 
 def run_micro_batches(
@@ -82,18 +87,10 @@ def run_micro_batches(
 ):
     """Run ``handler`` on every micro-batch; once over what is available, or on a timer.
 
-    The micro-batch is cached while its handler runs, since the handler reads
-    it several times; a lost executor only means re-reading the source files.
+    The micro-batch is not cached: a backfill may bring more than fits, and
+    reading some columns of its source files again costs less.
     """
-
-    def cached(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, epoch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(cached).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     query = writer.start()
     if once:
