@@ -207,3 +207,20 @@ def test_reserves_of_many_batches_fill_few_files(spark, scratch_dir):
     reserves.run_stream_pool_reserves(spark, source, state)
     assert reserves.read_stream_reserves(spark, state).count() == 300
     assert parquet_files(state) < 60
+
+
+def price_stream(spark, registry_dir, scratch_dir, **options):
+    """Run the price collector over 300 made-up batches of one quote each; returns its state."""
+    from tests.landing_rows import landing, reply
+
+    source, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    rows = [reply("quotes", 1_748_736_000 + i * 3600, f'[{{"assetId": "5", "price": {1 + i // 2}}}]') for i in range(300)]
+    landing(spark, rows).write.parquet(f"{source}/payloads.parquet")
+    collectors.run_collectors(spark, source, registry_dir, state, ("hydration_price",), **options)
+    assert parquet_files(state) < 100
+    return spark.read.parquet(f"{state}/batch_state")
+
+
+def test_changes_of_many_batches_fill_few_files(spark, tiny_dir, scratch_dir):
+    report = collectors.change_report(price_stream(spark, tiny_dir, scratch_dir))
+    assert sorted(map(tuple, report.groupBy("changed").count().collect())) == [(False, 150), (True, 150)]
