@@ -224,3 +224,9 @@ def price_stream(spark, registry_dir, scratch_dir, **options):
 def test_changes_of_many_batches_fill_few_files(spark, tiny_dir, scratch_dir):
     report = collectors.change_report(price_stream(spark, tiny_dir, scratch_dir))
     assert sorted(map(tuple, report.groupBy("changed").count().collect())) == [(False, 150), (True, 150)]
+
+
+def test_many_ingested_batches_fill_few_files(spark, tiny_dir, scratch_dir):
+    report = collectors.ingest_report(price_stream(spark, tiny_dir, scratch_dir, facts_root=f"{scratch_dir}/state/facts"))
+    assert report.filter("stored_rows = 1").count() == 150
+    assert read_ledger(spark, f"{scratch_dir}/state/facts").count() == 150
