@@ -75,3 +75,11 @@ def test_timeouts_are_retried_with_backoff():
 
     status, body, _ = call_with_backoff(times_out_twice, {}, 1.0, retries=3, backoff=0.5, sleep=waits.append)
     assert (status, body, len(calls), waits) == (200, "[]", 3, [0.5, 1.0])
+
+
+def test_large_replies_are_passed_on_before_all_are_there():
+    from yieldlake.sources.fetch import HELD_TEXT, in_frames
+
+    replies = [{"status": 200, "body": "x" * (HELD_TEXT // 2)} for _ in range(5)] + [{"status": 599, "body": None}]
+    frames = list(in_frames(iter(replies), ["status", "body"]))
+    assert [len(frame) for frame in frames] == [2, 2, 2]
