@@ -77,6 +77,12 @@ def test_site_rows_typed_with_extras(spark):
     assert float(rows["bncPrice"].Value) == 0.25 and rows["bncPrice"].tvl is None
 
 
+def test_site_metrics_are_unpacked_once_for_all_columns(spark):
+    rows = ingest.site_rows(landing(spark, [reply("site", B, "{}")]))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("MapType(StringType,VariantType") <= 2  # the names of a reply, and the metrics of a name
+
+
 def test_explode_staking_defaults_and_nulls(spark):
     from yieldlake.operators.decode import explode_staking
 

@@ -230,3 +230,17 @@ def test_many_ingested_batches_fill_few_files(spark, tiny_dir, scratch_dir):
     report = collectors.ingest_report(price_stream(spark, tiny_dir, scratch_dir, facts_root=f"{scratch_dir}/state/facts"))
     assert report.filter("stored_rows = 1").count() == 150
     assert read_ledger(spark, f"{scratch_dir}/state/facts").count() == 150
+
+
+def test_pool_rows_are_worked_out_once_for_judging_and_storing(spark, tiny_dir, scratch_dir, monkeypatch):
+    from yieldlake.operators import pools
+    from yieldlake.sources.tables import read_table
+
+    calls = []
+    whole = pools.pool_reserves
+    monkeypatch.setattr(pools, "pool_reserves", lambda positions: calls.append(1) or whole(positions))
+    state = f"{scratch_dir}/state"
+    collectors.run_collectors(spark, tiny_dir, tiny_dir, state, ("moonbeam",), facts_root=f"{state}/facts")
+    assert len(calls) == 1
+    got = read_table(spark, f"{state}/facts", "pool_metrics").select(*ingest_plans.POOL_COLUMNS).collect()
+    assert_same(got, ingest_plans.ingest_pools(spark, tiny_dir).collect(), rel=1e-9)

@@ -31,7 +31,7 @@ def reserves_handler(spark: SparkSession, state_root: str):
         if batch.isEmpty():
             return
         write_epoch(batch, landed, epoch_id, ["batch_id"])
-        touched = touched_batches(batch, state_root, epoch_id)
+        touched = touched_batches(spark, [landed], state_root, epoch_id)
         reserves = pools.pool_reserves(landed_rows(spark, landed, batch.schema, touched))
         write_epoch(reserves, output, epoch_id, [])
 

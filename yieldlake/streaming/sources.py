@@ -11,6 +11,7 @@ batch ids it brings.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,31 +52,43 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, order: list[str]) -> No
     )
 
 
-def touched_batches(batch: DataFrame, state_root: str, epoch_id: int) -> DataFrame:
-    """The distinct batch ids of a micro-batch, as a table of its own.
+def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What all micro-batches wrote under ``path``, with their ``epoch``; nothing before the first rows."""
+    schema = T.StructType([*schema, T.StructField("epoch", T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+BATCH_IDS = T.StructType([T.StructField("batch_id", T.LongType())])
+
+
+def touched_batches(spark: SparkSession, landed: list[str], state_root: str, epoch_id: int) -> DataFrame:
+    """The distinct batch ids that a micro-batch landed in the folders ``landed``, as a table of its own.
 
-    The ids are written and read back, so the joins below know how many there
-    are: few are broadcast, and very many of a backfill are shuffled.
+    They are taken from the landed files, where they are one column; the
+    micro-batch itself would be read whole once more.  The ids are written and
+    read back, so the joins below know how many there are: few are broadcast,
+    and very many of a backfill are shuffled.
     """
     path = f"{state_root}/touched"
-    write_epoch(batch.select("batch_id").distinct().coalesce(1), path, epoch_id, [])
-    ids = batch.sparkSession.read.schema("batch_id long, epoch long").parquet(path)
-    return ids.filter(F.col("epoch") == epoch_id).select("batch_id")
+    ids = reduce(DataFrame.unionByName, [read_epochs(spark, folder, BATCH_IDS) for folder in landed])
+    write_epoch(ids.filter(F.col("epoch") == epoch_id).select("batch_id").distinct().coalesce(1), path, epoch_id, [])
+    return read_epochs(spark, path, BATCH_IDS).filter(F.col("epoch") == epoch_id).select("batch_id")
 
 
-def landed_rows(spark: SparkSession, path: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
-    """Everything landed so far under ``path`` for the touched batch ids; nothing before the first rows.
+def rows_of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of the given batch ids.  Files without ids between the first and the last of them are skipped."""
+    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return rows.filter(F.col("batch_id").between(first, last)).join(batches, "batch_id", "left_semi").select(*rows.columns)
 
-    Files without ids between the first and the last touched one are skipped.
-    """
-    try:
-        landed = spark.read.schema(T.StructType([*schema, T.StructField("epoch", T.LongType())])).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    first, last = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-    return landed.drop("epoch").filter(F.col("batch_id").between(first, last)).join(touched, "batch_id", "left_semi").select(*schema.fieldNames())
+
+def landed_rows(spark: SparkSession, path: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
+    """Everything landed so far under ``path`` for the touched batch ids; nothing before the first rows."""
+    return rows_of_batches(read_epochs(spark, path, schema).drop("epoch"), touched)
 
 
 def run_micro_batches(
